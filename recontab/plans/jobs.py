@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recontab.functions.numbers import normalize_cells
-from recontab.functions.text import canonicalize_cells, trim_cells
-from recontab.operators import matching, metrics, prepare
+from recontab.functions.text import canonicalize_cells, strip_ws, trim_cells
+from recontab.operators import analysis, approx, matching, metrics, prepare, profiles
+from recontab.operators import files as files_ops
+from recontab.operators import lines as lines_ops
+from recontab.operators import repair as repair_ops
 from recontab.plans.workspace import workspace
 
 
@@ -173,3 +176,248 @@ def reconcile_with_number_normalization(spark: SparkSession, tables_dir: str) ->
 def reconcile_after_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Summaries where every line is repaired of mojibake before splitting."""
     return workspace(spark, tables_dir).summary("repaired").select(*_SHORT)
+
+
+# -- line tools ----------------------------------------------------------------
+
+def _lines(spark, tables_dir):
+    return workspace(spark, tables_dir).lines()
+
+
+def dedup_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each file's lines without later exact repeats."""
+    return lines_ops.dedup_lines(_lines(spark, tables_dir))
+
+
+def dedup_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lines_ops.dedup_stats(_lines(spark, tables_dir))
+
+
+def drop_field(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each valid field drop request, the file's lines with that field removed."""
+    ws = workspace(spark, tables_dir)
+    lines = ws.lines()
+    drops = lines_ops.valid_field_drops(ws.table("field_drops"), lines)
+    return lines_ops.cut_field(lines, drops)
+
+
+def clean_extract_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated lines removed, then the requested field cut, per drop request."""
+    ws = workspace(spark, tables_dir)
+    lines = ws.lines()
+    drops = lines_ops.valid_field_drops(ws.table("field_drops"), lines)
+    return lines_ops.cut_field(lines_ops.dedup_lines(lines), drops)
+
+
+def preview_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lines_ops.preview_lines(_lines(spark, tables_dir))
+
+
+def field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws = workspace(spark, tables_dir)
+    delims = ws.table("field_drops").select("file_id", "delimiter").distinct()
+    return lines_ops.field_profile(ws.lines(), delims)
+
+
+def line_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws = workspace(spark, tables_dir)
+    return lines_ops.line_lookup(ws.lines(), ws.table("line_checks"))
+
+
+def compare_line_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws = workspace(spark, tables_dir)
+    return lines_ops.compare_line_pairs(ws.lines(), ws.table("line_checks"))
+
+
+# -- file checks -----------------------------------------------------------------
+
+def extract_manifest(spark: SparkSession, tables_dir: str, prefix: str = "", max_mb: float = 500) -> DataFrame:
+    return files_ops.extract_manifest(workspace(spark, tables_dir).table("extract_files"), prefix, max_mb)
+
+
+def pair_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws = workspace(spark, tables_dir)
+    return files_ops.pair_extracts(ws.requests(), ws.table("extract_files"))
+
+
+def delivery_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return files_ops.delivery_lateness(workspace(spark, tables_dir).table("extract_files"))
+
+
+def latest_delivery_per_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return files_ops.latest_delivery_per_table(workspace(spark, tables_dir).table("extract_files"))
+
+
+def resent_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return files_ops.resent_files(workspace(spark, tables_dir).table("extract_files"))
+
+
+def orphan_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return files_ops.orphan_extracts(workspace(spark, tables_dir).table("extract_files"))
+
+
+def size_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws = workspace(spark, tables_dir)
+    return files_ops.size_consistency(ws.table("extract_files"), ws.line_store().files)
+
+
+def late_loaded_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = workspace(spark, tables_dir).line_store()
+    return files_ops.late_loaded_lines(store.blocks, store.files)
+
+
+def duplicate_load_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return files_ops.duplicate_load_rows(workspace(spark, tables_dir).table("extract_lines"))
+
+
+def request_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws = workspace(spark, tables_dir)
+    width = (ws.stats().where((F.col("side") == "left") & (F.col("n") > 0))
+             .join(ws.both_ids(), "request_id", "left_semi").select("request_id", "w"))
+    return files_ops.request_validation(ws.requests(), ws.table("extract_files"), width)
+
+
+def file_encoding_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws = workspace(spark, tables_dir)
+    return repair_ops.file_encoding_report(ws.lines(), ws.line_store().files)
+
+
+# -- profiles --------------------------------------------------------------------
+
+def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.column_profile(_prepared(spark, tables_dir))
+
+
+def trim_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws = workspace(spark, tables_dir)
+    ex = prepare.excluded_cells(ws.rows(), ws.stats()).join(ws.both_ids(), "request_id", "left_semi")
+    return profiles.trim_impact(ex)
+
+
+def number_format_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.number_format_profile(_trimmed(spark, tables_dir))
+
+
+def field_count_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws = workspace(spark, tables_dir)
+    return profiles.field_count_histogram(ws.rows().join(ws.both_ids(), "request_id", "left_semi"))
+
+
+def _file_delims(ws):
+    return profiles.file_delimiters(ws.requests(), ws.table("field_drops"))
+
+
+def validate_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws = workspace(spark, tables_dir)
+    return profiles.validate_extracts(ws.lines(), _file_delims(ws))
+
+
+def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws = workspace(spark, tables_dir)
+    return profiles.quarantine_bad_lines(ws.lines(), _file_delims(ws))
+
+
+# -- analysis --------------------------------------------------------------------
+
+def key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis.key_conflicts(_prepared(spark, tables_dir))
+
+
+def cell_diff_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws = workspace(spark, tables_dir)
+    return analysis.cell_diff_by_key(_prepared(spark, tables_dir), ws.info())
+
+
+def near_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws = workspace(spark, tables_dir)
+    return analysis.near_matches(ws.statuses(), ws.prepared())
+
+
+def top_repeated_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis.top_repeated_rows(_prepared(spark, tables_dir))
+
+
+def canonicalization_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws = workspace(spark, tables_dir)
+    ex = prepare.excluded_cells(ws.rows(), ws.stats()).join(ws.both_ids(), "request_id", "left_semi") \
+        .where("canonicalize")
+    trimmed = ex.select("request_id", "side", "pos", trim_cells(F.col("cells")).alias("cells"), "delimiter")
+    canonical = trimmed.select("request_id", "side", "pos", canonicalize_cells(F.col("cells")).alias("cells"),
+                               "delimiter")
+    return analysis.canonicalization_collisions(trimmed, canonical)
+
+
+def fingerprint_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis.fingerprint_collisions(_prepared(spark, tables_dir))
+
+
+def delivery_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws = workspace(spark, tables_dir)
+    return analysis.delivery_drift(ws.table("extract_files"), ws.lines(),
+                                   files_ops.table_name(F.col("file_name")))
+
+
+def similarity_by_table_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per table name and ISO week of request: requests, compared ones and their similarity."""
+    ws = workspace(spark, tables_dir)
+    df = ws.summary().join(ws.requests().select("request_id", "table_prefix", "requested_at"), "request_id")
+    days = F.floor(F.unix_micros("requested_at") / F.lit(86_400_000_000)).cast("int")
+    monday = F.date_add(F.lit("1970-01-01").cast("date"), days - F.pmod(days + 3, F.lit(7)))
+    compared = F.col("status") == "compared"
+    return df.groupBy(F.lower(strip_ws(F.col("table_prefix"))).alias("table_name"), monday.alias("week")).agg(
+        F.count(F.lit(1)).alias("n_requests"),
+        F.count_if(compared).alias("n_compared"),
+        F.avg(F.when(compared, F.col("similarity"))).alias("mean_similarity"),
+        F.min(F.when(compared, F.col("similarity"))).alias("min_similarity"))
+
+
+# -- repair ----------------------------------------------------------------------
+
+def repair_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return repair_ops.repair_encoding(_lines(spark, tables_dir))
+
+
+def repair_encoding_fixpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return repair_ops.repair_encoding_fixpoint(_lines(spark, tables_dir))
+
+
+# -- estimates -------------------------------------------------------------------
+
+def _ok_sides(ws):
+    return ws.stats().where("ok").join(ws.both_ids(), "request_id", "left_semi")
+
+
+def approx_distinct_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws = workspace(spark, tables_dir)
+    return approx.approx_distinct_rows(_prepared(spark, tables_dir), _ok_sides(ws))
+
+
+def approx_duplication_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws = workspace(spark, tables_dir)
+    return approx.approx_duplication_profile(_prepared(spark, tables_dir), _ok_sides(ws))
+
+
+def approx_column_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_column_cardinality(_prepared(spark, tables_dir))
+
+
+def approx_line_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_line_length_quantiles(workspace(spark, tables_dir).line_store().blocks)
+
+
+def approx_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws = workspace(spark, tables_dir)
+    return approx.approx_similarity(ws.prepared(), ws.info())
+
+
+def sample_rows_for_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.sample_rows_for_review(workspace(spark, tables_dir).statuses())
+
+
+# -- writers -----------------------------------------------------------------------
+
+def write_delimited_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each request's prepared left rows as delimited text lines, numbered pos + 1."""
+    ws = workspace(spark, tables_dir)
+    left = _prepared(spark, tables_dir).where(F.col("side") == "left")
+    return left.select("request_id", (F.col("pos") + 1).alias("line_no"), F.col("content").alias("line"))
