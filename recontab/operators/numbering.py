@@ -31,3 +31,20 @@ def add_positions(df: DataFrame, keys: list[str], order: str, out: str = "pos",
     return (with_blk.join(broadcast_if_small(offsets), [*keys, blk])
             .withColumn(out, (F.col("_off") + F.row_number().over(in_block) - 1).cast("long"))
             .drop(blk, "_off"))
+
+
+def add_running_sum(df: DataFrame, keys: list[str], order: str, value: str, out: str,
+                    inclusive: bool = False, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over rows of the same ``keys`` ordered before
+    this one (and this one too when ``inclusive``), using bounded blocks of ``order``."""
+    blk = "_blk"
+    with_blk = df.withColumn(blk, F.floor(F.col(order) / F.lit(block_size)).cast("long"))
+    sums = with_blk.groupBy(*keys, blk).agg(F.sum(value).alias("_s"))
+    prior = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select(*keys, blk, F.coalesce(F.sum("_s").over(prior), F.lit(0)).alias("_off"))
+    end = 0 if inclusive else -1
+    in_block = Window.partitionBy(*keys, blk).orderBy(order).rowsBetween(Window.unboundedPreceding, end)
+    running = F.coalesce(F.sum(value).over(in_block), F.lit(0))
+    return (with_blk.join(broadcast_if_small(offsets), [*keys, blk])
+            .withColumn(out, (F.col("_off") + running).cast("long"))
+            .drop(blk, "_off"))

@@ -16,6 +16,8 @@ from recontab.operators import files as files_ops
 from recontab.operators import lines as lines_ops
 from recontab.operators import repair as repair_ops
 from recontab.plans.workspace import workspace
+from recontab.session import output_dir, write_keyed_parquet
+from recontab.sources.sinks import write_ordered_text
 
 
 # -- scans -----------------------------------------------------------------
@@ -92,7 +94,7 @@ def row_fingerprint(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- matching ----------------------------------------------------------------
 
-def classify_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def classify_rows_only(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status of every prepared row of every compared request."""
     return workspace(spark, tables_dir).statuses().select(
         "request_id", "side", "pos", "status", "is_surplus", "content")
@@ -153,14 +155,14 @@ def sample_unmatched(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.sample_unmatched(workspace(spark, tables_dir).statuses())
 
 
-def export_unmatched(spark: SparkSession, tables_dir: str) -> DataFrame:
+def export_unmatched_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows a request exports as unmatched (over the cap, then missing), numbered."""
     return metrics.unmatched_export_rows(workspace(spark, tables_dir).statuses())
 
 
 # -- summaries -----------------------------------------------------------------
 
-def reconcile_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def summary_only(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One reconciliation summary per request, end to end from raw lines."""
     return workspace(spark, tables_dir).summary("plain")
 
@@ -184,7 +186,7 @@ def _lines(spark, tables_dir):
     return workspace(spark, tables_dir).lines()
 
 
-def dedup_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dedup_lines_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each file's lines without later exact repeats."""
     return lines_ops.dedup_lines(_lines(spark, tables_dir))
 
@@ -193,7 +195,7 @@ def dedup_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines_ops.dedup_stats(_lines(spark, tables_dir))
 
 
-def drop_field(spark: SparkSession, tables_dir: str) -> DataFrame:
+def drop_field_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each valid field drop request, the file's lines with that field removed."""
     ws = workspace(spark, tables_dir)
     lines = ws.lines()
@@ -201,7 +203,7 @@ def drop_field(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines_ops.cut_field(lines, drops)
 
 
-def clean_extract_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+def clean_extract_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repeated lines removed, then the requested field cut, per drop request."""
     ws = workspace(spark, tables_dir)
     lines = ws.lines()
@@ -312,7 +314,7 @@ def validate_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.validate_extracts(ws.lines(), _file_delims(ws))
 
 
-def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def quarantine_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = workspace(spark, tables_dir)
     return profiles.quarantine_bad_lines(ws.lines(), _file_delims(ws))
 
@@ -373,7 +375,7 @@ def similarity_by_table_week(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- repair ----------------------------------------------------------------------
 
-def repair_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
+def repair_encoding_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repair_ops.repair_encoding(_lines(spark, tables_dir))
 
 
@@ -421,3 +423,112 @@ def write_delimited_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = workspace(spark, tables_dir)
     left = _prepared(spark, tables_dir).where(F.col("side") == "left")
     return left.select("request_id", (F.col("pos") + 1).alias("line_no"), F.col("content").alias("line"))
+
+
+# -- jobs that write their results -------------------------------------------------
+#
+# Each takes an optional output folder; by default it writes under the
+# checkpoint folder (see ``session.output_dir``), replacing its earlier output
+# for the same keys.  Each returns the rows it wrote.
+
+def _out(spark, out_dir, job):
+    return out_dir or output_dir(spark, job)
+
+
+def write_delimited(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write each request's prepared left rows as headerless delimited UTF-8 text, in order."""
+    rows = write_delimited_rows(spark, tables_dir)
+    write_ordered_text(rows, _out(spark, out_dir, "write_delimited"), "request_id", "line_no", "line")
+    return rows
+
+
+def export_unmatched(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write, per request with any, the content of capped then missing left rows."""
+    rows = export_unmatched_rows(spark, tables_dir)
+    write_ordered_text(rows, _out(spark, out_dir, "export_unmatched"), "request_id", "line_no", "content")
+    return rows
+
+
+def dedup_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write each file without later exact repeats of a line."""
+    rows = dedup_lines_rows(spark, tables_dir)
+    write_ordered_text(rows, _out(spark, out_dir, "dedup_lines"), "file_id", "line_no", "line")
+    return rows
+
+
+def drop_field(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write, per valid drop request, the file with the field cut (invalid requests write nothing)."""
+    rows = drop_field_rows(spark, tables_dir)
+    write_ordered_text(rows, _out(spark, out_dir, "drop_field"), "drop_id", "line_no", "line")
+    return rows
+
+
+def clean_extract_report(rows: DataFrame, spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per drop request: lines kept by the dedup step and lines it removed."""
+    ws = workspace(spark, tables_dir)
+    drops = lines_ops.valid_field_drops(ws.table("field_drops"), ws.lines())
+    totals = ws.line_store().files.select("file_id", "n_lines")
+    kept = rows.groupBy("drop_id").agg(F.count(F.lit(1)).alias("n_kept"))
+    return (drops.join(totals, "file_id").join(kept, "drop_id", "left")
+            .select("drop_id", "file_id", F.coalesce("n_kept", F.lit(0)).alias("n_kept"),
+                    (F.col("n_lines") - F.coalesce("n_kept", F.lit(0))).alias("n_removed")))
+
+
+def clean_extract_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Dedup then cut the field, writing one cleaned file per drop request and a report."""
+    rows = clean_extract_rows(spark, tables_dir)
+    out = _out(spark, out_dir, "clean_extract_files")
+    write_ordered_text(rows, out + "/files", "drop_id", "line_no", "line")
+    write_keyed_parquet(clean_extract_report(rows, spark, tables_dir), out + "/report", "drop_id")
+    return rows
+
+
+def repair_encoding(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write each file's repaired lines as UTF-8."""
+    rows = repair_encoding_rows(spark, tables_dir)
+    write_ordered_text(rows, _out(spark, out_dir, "repair_encoding"), "file_id", "line_no", "line")
+    return rows
+
+
+def quarantine_bad_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write lines of the wrong shape apart from the good data lines."""
+    ws = workspace(spark, tables_dir)
+    bad = quarantine_rows(spark, tables_dir)
+    out = _out(spark, out_dir, "quarantine_bad_lines")
+    delims = _file_delims(ws)
+    good = (ws.lines().where("is_data").join(delims, "file_id", "left_semi")
+            .join(bad.select("file_id", "line_no"), ["file_id", "line_no"], "left_anti")
+            .select("file_id", "line_no", strip_ws(F.col("line")).alias("line")))
+    write_ordered_text(bad, out + "/quarantined", "file_id", "line_no", "line")
+    write_ordered_text(good, out + "/good", "file_id", "line_no", "line")
+    return bad
+
+
+def classify_rows(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the row statuses of every compared request (one folder per request)."""
+    rows = classify_rows_only(spark, tables_dir)
+    write_keyed_parquet(rows, _out(spark, out_dir, "classify_rows"), "request_id")
+    return rows
+
+
+def reconcile_summary(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Reconcile every request: write statuses, unmatched exports and summaries.
+
+    Outputs under the folder: ``statuses/`` and ``summary/`` (Parquet, one
+    folder per request) and ``unmatched/`` (text, one folder per request that
+    has unmatched rows).  A rerun replaces the folders of the requests it
+    covers.
+    """
+    out = _out(spark, out_dir, "reconcile")
+    summary = summary_only(spark, tables_dir)
+    write_keyed_parquet(classify_rows_only(spark, tables_dir), out + "/statuses", "request_id")
+    write_ordered_text(export_unmatched_rows(spark, tables_dir), out + "/unmatched", "request_id", "line_no", "content")
+    write_keyed_parquet(summary, out + "/summary", "request_id")
+    return summary
+
+
+def scan_quoted_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Comma-delimited request sides parsed with CSV quoting."""
+    from recontab.sources.csv import scan_quoted_csv as scan
+    ws = workspace(spark, tables_dir)
+    return scan(ws.lines(), ws.sides())

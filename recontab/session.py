@@ -51,3 +51,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def output_dir(spark: SparkSession, job: str) -> str:
+    """Default output folder of a job: a stable place under the checkpoint folder,
+    so a rerun replaces what an earlier run wrote."""
+    return f"{checkpoint_root(spark)}/recontab-output/{job}"
+
+
+def write_keyed_parquet(df: DataFrame, path: str, key: str) -> str:
+    """Write ``df`` partitioned by ``key``, replacing only the keys present in ``df``."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(key).parquet(path))
+    return path
