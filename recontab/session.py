@@ -43,14 +43,28 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+_SIZE_CACHE: dict[tuple[str, int], bool] = {}
+
+
+def _plan_key(df: DataFrame) -> tuple[str, int]:
+    qe = df._jdf.queryExecution()
+    return (df.sparkSession.sparkContext.applicationId, int(qe.analyzed().semanticHash()))
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
-    The count is taken on the (already small or materialised) input; larger
-    inputs are returned unmarked so the planner shuffles them instead.
+    The rows are counted (up to ``max_rows + 1``) on the input, which is
+    small or materialised; larger inputs are returned unmarked so the planner
+    shuffles them instead.  The answer is remembered per logical plan within
+    the application (inputs are immutable tables).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = _plan_key(df)
+    small = _SIZE_CACHE.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _SIZE_CACHE[key] = small
+    return F.broadcast(df) if small else df
 
 
 def output_dir(spark: SparkSession, job: str) -> str:
