@@ -129,7 +129,7 @@ def similarity(n_found, n1, n2):
 
 def summarize(info: DataFrame, counts: DataFrame) -> DataFrame:
     """One summary row per request from request facts and match counts."""
-    df = info.join(counts, "request_id", "left")
+    df = info.join(broadcast_if_small(counts), "request_id", "left")
     compared = F.col("status") == "compared"
 
     def only(c):
