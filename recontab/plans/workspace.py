@@ -81,10 +81,14 @@ class Workspace:
         return "repaired" if variant == "repaired" else "plain"
 
     def rows(self, variant: str = "plain") -> DataFrame:
-        """Split data lines of every request side: request_id, side, pos, line_no, fields."""
+        """Split data lines of every request side: request_id, side, pos, line_no, fields.
+
+        Not written: it is the lines store joined to the (broadcast) request
+        sides and split, which is as cheap to redo as to read back, and at
+        scale it is a full copy of the lines per request.
+        """
         src = self._line_source(variant)
-        return self._get(("rows", src), lambda: materialize(
-            prepare.split_rows(self.data_lines(src), self.sides()), f"rows_{src}"))
+        return prepare.split_rows(self.data_lines(src), self.sides())
 
     def stats(self, variant: str = "plain") -> DataFrame:
         src = self._line_source(variant)

@@ -10,29 +10,50 @@ fields by Python's csv module in an Arrow-batched pandas UDF.
 
 A file whose total quote count is odd ends inside quotes (unclosed quote):
 its rows are kept, with ok false and NULL cells, as are files with a record
-longer than the first.
+longer than the first or a record the parser cannot read as one record.
 """
 from __future__ import annotations
 
 import csv
+import io
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from recontab.operators.numbering import add_positions, add_running_sum
 from recontab.session import broadcast_if_small
 
 
-@pandas_udf("array<string>")
+# Private-use characters that stand in for carriage returns while a record is
+# parsed: only line feeds end records here, Python's csv module also ends them
+# at a carriage return.
+_CR_STAND_INS = ("\ue000", "\ue001", "\ue002", "\ue003")
+
+
+def parse_record(rec):
+    """Fields of one CSV record, or None when it is not exactly one record."""
+    if rec is None:
+        return None
+    mark = next((m for m in _CR_STAND_INS if m not in rec), None)
+    if mark is None:
+        return None
+    try:
+        rows = list(csv.reader(io.StringIO(rec.replace("\r", mark), newline=""),
+                               delimiter=",", quotechar='"', doublequote=True, strict=False))
+    except csv.Error:
+        return None
+    if len(rows) != 1:
+        return None
+    return [f.replace(mark, "\r") for f in rows[0]]
+
+
+@pandas_udf(T.ArrayType(T.StringType()))
 def parse_csv_record(records: pd.Series) -> pd.Series:
-    """Fields of one CSV record (comma, double-quote quoting, doubled quotes)."""
-    def parse(rec):
-        if rec is None:
-            return None
-        return next(csv.reader([rec], delimiter=",", quotechar='"', doublequote=True, strict=False))
-    return records.map(parse)
+    """Fields of each CSV record (comma, double-quote quoting, doubled quotes)."""
+    return records.map(parse_record)
 
 
 def csv_records(lines: DataFrame, file_ids: DataFrame) -> DataFrame:
@@ -63,7 +84,7 @@ def scan_quoted_csv(lines: DataFrame, sides: DataFrame) -> DataFrame:
     recs = csv_records(lines, csv_sides.select("file_id").distinct())
     nf = F.size("fields")
     widths = recs.groupBy("file_id").agg(F.min_by(nf, "pos").alias("w"), F.max(nf).alias("_max"),
-                                         F.bool_and("file_ok").alias("_closed"))
+                                         F.bool_and(F.col("file_ok") & F.col("fields").isNotNull()).alias("_closed"))
     ok = F.col("_closed") & (F.col("_max") <= F.col("w"))
     df = recs.join(broadcast_if_small(widths), "file_id")
     cells = F.when(ok, F.transform(F.sequence(F.lit(0), F.col("w") - 1), lambda i: F.get(F.col("fields"), i)))
