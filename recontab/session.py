@@ -6,6 +6,7 @@ temporary folder, so a lost executor costs a recomputation of its tasks only.
 """
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +18,18 @@ BROADCAST_MAX_ROWS = 2_000_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for intermediate tables, read from the session."""
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        d = spark.sparkContext.getCheckpointDir()
+    """The shared folder for intermediate tables, read from the session.
+
+    On a cluster it must be set (``spark.checkpoint.dir``).  A local-mode
+    session without one, as in tests, gets a fresh folder of its own.
+    """
+    sc = spark.sparkContext
+    d = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not d:
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder for intermediate tables")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder for intermediate tables")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="recontab-checkpoints-"))
+        d = sc.getCheckpointDir()
     return d.rstrip("/")
 
 

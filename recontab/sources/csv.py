@@ -6,54 +6,42 @@ Records are found without reading a file in one task: a line starts a new
 record exactly when the number of quote characters on earlier lines of its
 file is even, which a running sum over line-number blocks gives.  Lines are
 then grouped per record (records are short), and each record is split into
-fields by Python's csv module in an Arrow-batched pandas UDF.
+fields by native expressions, so the work stays in generated JVM code:
+
+* a comma separates fields when an even number of quotes follows it in the
+  record, that is, when it is outside quotes;
+* a field that opens with a quote holds the text up to its closing quote,
+  with doubled quotes read as one, followed by any text after the closing
+  quote as it is (a lenient reading, as Python's csv module gives);
+* any other field is taken as it is.
 
 A file whose total quote count is odd ends inside quotes (unclosed quote):
 its rows are kept, with ok false and NULL cells, as are files with a record
-longer than the first or a record the parser cannot read as one record.
+longer than the first.
 """
 from __future__ import annotations
 
-import csv
-import io
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 
 from recontab.operators.numbering import add_positions, add_running_sum
 from recontab.session import broadcast_if_small
 
-
-# Private-use characters that stand in for carriage returns while a record is
-# parsed: only line feeds end records here, Python's csv module also ends them
-# at a carriage return.
-_CR_STAND_INS = ("\ue000", "\ue001", "\ue002", "\ue003")
-
-
-def parse_record(rec):
-    """Fields of one CSV record, or None when it is not exactly one record."""
-    if rec is None:
-        return None
-    mark = next((m for m in _CR_STAND_INS if m not in rec), None)
-    if mark is None:
-        return None
-    try:
-        rows = list(csv.reader(io.StringIO(rec.replace("\r", mark), newline=""),
-                               delimiter=",", quotechar='"', doublequote=True, strict=False))
-    except csv.Error:
-        return None
-    if len(rows) != 1:
-        return None
-    return [f.replace(mark, "\r") for f in rows[0]]
+# A comma with an even number of quotes after it in the record.  Possessive
+# quantifiers keep the look-ahead linear in the length of the record.
+_FIELD_SEPARATOR = ',(?=(?:[^"]*+"[^"]*+")*+[^"]*+\\z)'
+# A quoted field: its quoted part (group 1) and what follows the closing quote
+# (group 2).  The loop runs once per doubled quote, not once per character.
+_QUOTED_FIELD = '(?s)\\A"([^"]*+(?:""[^"]*+)*+)"(.*)\\z'
 
 
-@pandas_udf(T.ArrayType(T.StringType()))
-def parse_csv_record(records: pd.Series) -> pd.Series:
-    """Fields of each CSV record (comma, double-quote quoting, doubled quotes)."""
-    return records.map(parse_record)
+def split_csv_record(record: Column) -> Column:
+    """Fields of one CSV record (comma, double-quote quoting, doubled quotes)."""
+    def unquote(field: Column) -> Column:
+        inner = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
+        quoted = field.rlike(_QUOTED_FIELD)
+        return F.when(quoted, F.concat(inner, F.regexp_extract(field, _QUOTED_FIELD, 2))).otherwise(field)
+    return F.transform(F.split(record, _FIELD_SEPARATOR, -1), unquote)
 
 
 def csv_records(lines: DataFrame, file_ids: DataFrame) -> DataFrame:
@@ -75,7 +63,7 @@ def csv_records(lines: DataFrame, file_ids: DataFrame) -> DataFrame:
     non_empty = grouped.where(~((F.col("_nlines") == 1) & (F.col("_maxlen") == 0)))
     numbered = add_positions(non_empty, ["file_id"], "rec")
     return numbered.select("file_id", "pos", "file_ok",
-                           F.when(F.col("file_ok"), parse_csv_record(F.col("text"))).alias("fields"))
+                           F.when(F.col("file_ok"), split_csv_record(F.col("text"))).alias("fields"))
 
 
 def scan_quoted_csv(lines: DataFrame, sides: DataFrame) -> DataFrame:

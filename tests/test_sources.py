@@ -90,3 +90,17 @@ def test_streams_do_not_depend_on_arrival_order(spark, tmp_path):
     ing, dd = results[0]
     assert (1, 4, t - dt.timedelta(hours=1)) in ing and len(ing) == 4
     assert dd == [(1, 1, "x"), (1, 2, "z"), (1, 4, "y")]
+
+
+def test_csv_record_split_agrees_with_python_csv(spark):
+    import csv
+    import io
+    from pyspark.sql import functions as F
+    from recontab.sources.csv import split_csv_record
+    records = ['a,b,c', '"a,b",c', '"a""b",c', '"ab"c,d', 'x,a"b"c,d', ',', '"",""', '"a\nb",c',
+               ' "a",b', '"a"""', '"""a"', 'a,"b,"",c",d', '"x"y"z",w', 'a,,b,', '"' + 'x' * 20000 + '",y']
+    got = {r.t: r.f for r in spark.createDataFrame([(t,) for t in records], "t string")
+           .select("t", split_csv_record(F.col("t")).alias("f")).collect()}
+    for t in records:
+        want = list(csv.reader(io.StringIO(t, newline=""), strict=False))
+        assert len(want) == 1 and got[t] == want[0], t
