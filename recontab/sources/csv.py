@@ -8,8 +8,8 @@ file is even, which a running sum over line-number blocks gives.  Lines are
 then grouped per record (records are short), and each record is split into
 fields by native expressions, so the work stays in generated JVM code:
 
-* a comma separates fields when an even number of quotes follows it in the
-  record, that is, when it is outside quotes;
+* a comma separates fields when it is outside quotes, that is, when an even
+  number of quotes precedes it in the record;
 * a field that opens with a quote holds the text up to its closing quote,
   with doubled quotes read as one, followed by any text after the closing
   quote as it is (a lenient reading, as Python's csv module gives);
@@ -28,20 +28,39 @@ from recontab.operators.numbering import add_positions, add_running_sum
 from recontab.session import broadcast_if_small
 
 # A comma with an even number of quotes after it in the record.  Possessive
-# quantifiers keep the look-ahead linear in the length of the record.
+# quantifiers keep each look-ahead linear, but the split as a whole is
+# quadratic in the record's length, so it only serves records holding the
+# separator mark below.
 _FIELD_SEPARATOR = ',(?=(?:[^"]*+"[^"]*+")*+[^"]*+\\z)'
+# Stands in for commas outside quotes; records holding it are split by the
+# look-ahead instead.
+_MARK = "\u0000"
 # A quoted field: its quoted part (group 1) and what follows the closing quote
 # (group 2).  The loop runs once per doubled quote, not once per character.
 _QUOTED_FIELD = '(?s)\\A"([^"]*+(?:""[^"]*+)*+)"(.*)\\z'
 
 
+def _outside_commas_marked(record: Column) -> Column:
+    """The record with every comma outside quotes replaced by the mark.
+
+    Pieces between quote characters alternate outside, inside, outside...
+    quotes, so the commas of the even-numbered pieces are the separators.
+    """
+    pieces = F.split(record, '"', -1)
+    marked = F.transform(pieces, lambda p, i: F.when(i % 2 == 0, F.replace(p, F.lit(","), F.lit(_MARK)))
+                         .otherwise(p))
+    return F.array_join(marked, '"')
+
+
 def split_csv_record(record: Column) -> Column:
-    """Fields of one CSV record (comma, double-quote quoting, doubled quotes)."""
+    """Fields of one CSV record (comma, double-quote quoting, doubled quotes), in linear time."""
     def unquote(field: Column) -> Column:
         inner = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
         quoted = field.rlike(_QUOTED_FIELD)
         return F.when(quoted, F.concat(inner, F.regexp_extract(field, _QUOTED_FIELD, 2))).otherwise(field)
-    return F.transform(F.split(record, _FIELD_SEPARATOR, -1), unquote)
+    fields = F.when(F.instr(record, _MARK) == 0, F.split(_outside_commas_marked(record), _MARK, -1)) \
+        .otherwise(F.split(record, _FIELD_SEPARATOR, -1))
+    return F.transform(fields, unquote)
 
 
 def csv_records(lines: DataFrame, file_ids: DataFrame) -> DataFrame:

@@ -98,7 +98,8 @@ def test_csv_record_split_agrees_with_python_csv(spark):
     from pyspark.sql import functions as F
     from recontab.sources.csv import split_csv_record
     records = ['a,b,c', '"a,b",c', '"a""b",c', '"ab"c,d', 'x,a"b"c,d', ',', '"",""', '"a\nb",c',
-               ' "a",b', '"a"""', '"""a"', 'a,"b,"",c",d', '"x"y"z",w', 'a,,b,', '"' + 'x' * 20000 + '",y']
+               ' "a",b', '"a"""', '"""a"', 'a,"b,"",c",d', '"x"y"z",w', 'a,,b,', '"' + 'x' * 20000 + '",y',
+               'a\x00b,"c,\x00d",e']
     got = {r.t: r.f for r in spark.createDataFrame([(t,) for t in records], "t string")
            .select("t", split_csv_record(F.col("t")).alias("f")).collect()}
     for t in records:
