@@ -63,22 +63,63 @@ def _layout(p: Column, d: Column, neg: Column) -> Column:
         F.when(nd > 1, F.concat(F.lit("."), F.substr(d, F.lit(2)))).otherwise(F.lit("")),
         F.lit("e"),
         F.when(e10 < 0, F.lit("-")).otherwise(F.lit("+")),
-        F.lpad(F.abs(e10).cast("string"), 2, "0"),
+        F.when(F.abs(e10) < 10, F.lit("0")).otherwise(F.lit("")), F.abs(e10).cast("string"),
     )
     return F.concat(F.when(neg, F.lit("-")).otherwise(F.lit("")),
                     F.when((e10 >= -4) & (e10 < 16), positional).otherwise(scientific))
 
 
-def _render_java(s: Column) -> Column:
-    """Re-lay out Java's shortest digits (``1.0E16``, ``0.001``) in Python's form."""
+def _shortest_digits(v: Column, p: Column, d: Column) -> Column:
+    """Python's shortest round-trip digits of ``abs(v)`` and their point
+    position, from Java's digits ``d`` with the point after ``p`` digits.
+
+    Java 17 sometimes prints a digit or two more than the shortest form that
+    reads back as the same double, and its trailing digits may be inexact.
+    For k = 1 ... 17 the two k-digit neighbours of ``d`` are tried; when
+    both read back as ``v`` the one nearer to ``v`` is taken, by comparing
+    ``v`` with their midpoint read as a (correctly rounded) double.  When the
+    midpoint reads as ``v`` too, an integral ``v`` below 2**63 is compared
+    with it exactly as a long, any other with ``d``.
+    """
+    a = F.abs(v)
+    integral = (a < F.lit(9.2e18)) & (F.floor(a) == a)
+
+    def read(digits, exp10):
+        return F.concat(digits, F.lit("e"), exp10.cast("string")).try_cast("double")
+
+    def candidate(k):
+        lo = F.substr(d, F.lit(1), F.lit(k))
+        hi = (lo.cast("decimal(38,0)") + F.lit(1)).cast("string")
+        mid = F.concat(lo, F.lit("5"))
+        lo_ok = read(lo, p - k) == a
+        hi_ok = read(hi, p - k) == a
+        mid_v = read(mid, p - k - 1)
+        e = p - k - 1
+        v_scaled = F.concat(a.cast("bigint").cast("string"), F.repeat(F.lit("0"), F.greatest(-e, F.lit(0))))
+        mid_scaled = F.concat(mid, F.repeat(F.lit("0"), F.greatest(e, F.lit(0))))
+        v_above_mid = v_scaled.cast("decimal(38,0)") > mid_scaled.cast("decimal(38,0)")
+        d_above_mid = (F.concat(F.lit("0."), d).cast("decimal(38,37)")
+                       >= F.concat(F.lit("0."), mid).cast("decimal(38,37)"))
+        tie_break = F.when(integral, v_above_mid).otherwise(d_above_mid)
+        take_hi = F.when(lo_ok & hi_ok, F.when(mid_v != a, mid_v < a).otherwise(tie_break)).otherwise(hi_ok)
+        chosen = F.when(take_hi, hi).otherwise(lo)
+        digits = F.regexp_replace(chosen, "0+\\z", "")
+        point = p + F.length(chosen) - F.lit(k)
+        return F.when((F.length(d) > k) & (lo_ok | hi_ok), F.struct(point.alias("p"), digits.alias("d")))
+    # Shortest first; only values whose Java digits are longer than k try k.
+    return F.coalesce(*[candidate(k) for k in range(1, 18)], F.struct(p.alias("p"), d.alias("d")))
+
+
+def _render_java(s: Column, v: Column) -> Column:
+    """Re-lay out Java's shortest digits (``1.0E16``, ``0.001``) of ``v`` in Python's form."""
     int_part = F.regexp_extract(s, "\\A-?([0-9]*)", 1)
     digits0 = F.concat(int_part, F.regexp_extract(s, "\\.([0-9]*)", 1))
     exp = F.coalesce(F.regexp_extract(s, "E(-?[0-9]+)", 1).try_cast("int"), F.lit(0))
     no_lead = F.regexp_replace(digits0, "\\A0+", "")
     point = F.length(int_part) + exp - (F.length(digits0) - F.length(no_lead))
-    parts = F.struct(point.alias("p"), F.regexp_replace(no_lead, "0+\\z", "").alias("d"),
-                     s.startswith("-").alias("neg"))
-    return let(parts, lambda t: _layout(t["p"], t["d"], t["neg"]))
+    digits = F.regexp_replace(no_lead, "0+\\z", "")
+    parts = F.struct(_shortest_digits(v, point, digits).alias("pd"), s.startswith("-").alias("neg"))
+    return let(parts, lambda t: _layout(t["pd"]["p"], t["pd"]["d"], t["neg"]))
 
 
 def python_float_repr(x) -> Column:
@@ -95,7 +136,7 @@ def python_float_repr(x) -> Column:
             .when(v == float("inf"), F.lit("inf"))
             .when(v == float("-inf"), F.lit("-inf"))
             .when(v == 0, v.cast("string"))
-            .otherwise(_render_java(v.cast("string")))
+            .otherwise(_render_java(v.cast("string"), v))
         )
     return let(_col(x), body)
 
@@ -105,12 +146,34 @@ def _parse(s2: Column) -> Column:
     return F.when(s2.rlike(FLOAT_LITERAL), cleaned.try_cast("double"))
 
 
+# A plain decimal: sign, integer digits without leading zeros (group 1, not
+# all zero) and fraction digits without trailing zeros (group 2).
+_PLAIN_DECIMAL = "\\A[+-]?0*([1-9][0-9]*)(?:\\.([0-9]*?)0*)?\\z"
+
+
+def _plain_decimal_repr(u: Column) -> Column:
+    """Python's float repr of ``u`` when it is a plain decimal of magnitude at
+    least 1 with at most 15 significant digits, else NULL.
+
+    Such a decimal converts to the double nearest to it and back without loss
+    (15 is the number of decimal digits every double preserves), so the
+    shortest repr is the same digits, laid out positionally below 1e16.
+    """
+    whole = F.regexp_extract(u, _PLAIN_DECIMAL, 1)
+    frac = F.regexp_extract(u, _PLAIN_DECIMAL, 2)
+    short = u.rlike(_PLAIN_DECIMAL) & (F.length(whole) + F.length(frac) <= 15)
+    sign = F.when(u.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    return F.when(short, F.concat(sign, whole, F.lit("."), F.when(frac == "", F.lit("0")).otherwise(frac)))
+
+
 def normalize_number(c) -> Column:
     """Rewrite a number-like cell as a plain Python-style float; other text stays."""
+    def general(u, cell):
+        return let(_parse(u), lambda v: F.when(v.isNotNull(), python_float_repr(v)).otherwise(cell))
+
     def body(cell):
-        value = _parse(_unmark(cell))
         return F.when(cell.isNull(), cell).otherwise(
-            let(value, lambda v: F.when(v.isNotNull(), python_float_repr(v)).otherwise(cell)))
+            let(_unmark(cell), lambda u: F.coalesce(_plain_decimal_repr(u), general(u, cell))))
     return let(_col(c), body)
 
 

@@ -42,11 +42,24 @@ def request_sides(requests: DataFrame, both_only: bool = False) -> DataFrame:
     return left.unionByName(right)
 
 
+def repaired_lines(lines: DataFrame) -> DataFrame:
+    """Data lines after mojibake repair that are still data: file_id, line_no, line.
+
+    Repair can turn a line blank (garbled no-break spaces), never a blank one
+    into data: whitespace bytes are not UTF-8 lead bytes.
+    """
+    fixed = lines.where("is_data").select("file_id", "line_no", repair_mojibake(F.col("line")).alias("line"))
+    return fixed.where(~is_blank(F.col("line")))
+
+
+def number_repaired(repaired: DataFrame) -> DataFrame:
+    """Positions of repaired data lines (read ``repaired`` twice: write it first)."""
+    return add_positions(repaired, ["file_id"], "line_no")
+
+
 def repaired_data_lines(lines: DataFrame) -> DataFrame:
     """Lines after mojibake repair, renumbered: repair can turn a line blank."""
-    fixed = lines.select("file_id", "line_no", repair_mojibake(F.col("line")).alias("line"))
-    data = fixed.where(~is_blank(F.col("line")))
-    return add_positions(data, ["file_id"], "line_no")
+    return number_repaired(repaired_lines(lines))
 
 
 def split_rows(data_lines: DataFrame, sides: DataFrame) -> DataFrame:

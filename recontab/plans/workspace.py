@@ -61,8 +61,8 @@ class Workspace:
 
     def data_lines(self, variant: str = "plain") -> DataFrame:
         if variant == "repaired":
-            return self._get(("data", variant), lambda: materialize(
-                prepare.repaired_data_lines(self.lines()), "repaired_lines"))
+            return self._get(("data", variant), lambda: materialize(prepare.number_repaired(
+                materialize(prepare.repaired_lines(self.lines()), "repaired_text")), "repaired_lines"))
         return self.lines().where("is_data").select("file_id", "line_no", "pos", "line")
 
     # requests ------------------------------------------------------------
