@@ -75,7 +75,8 @@ def _shortest_digits(v: Column, p: Column, d: Column) -> Column:
 
     Java 17 sometimes prints a digit or two more than the shortest form that
     reads back as the same double, and its trailing digits may be inexact.
-    For k = 1 ... 17 the two k-digit neighbours of ``d`` are tried; when
+    For k = 1, 2, ... below the length of ``d`` the two k-digit neighbours
+    of ``d`` are tried; when
     both read back as ``v`` the one nearer to ``v`` is taken, by comparing
     ``v`` with their midpoint read as a (correctly rounded) double.  When the
     midpoint reads as ``v`` too, an integral ``v`` below 2**63 is compared
@@ -87,10 +88,8 @@ def _shortest_digits(v: Column, p: Column, d: Column) -> Column:
     def read(digits, exp10):
         return F.concat(digits, F.lit("e"), exp10.cast("string")).try_cast("double")
 
-    def candidate(k):
-        lo = F.substr(d, F.lit(1), F.lit(k))
-        hi = (lo.cast("decimal(38,0)") + F.lit(1)).cast("string")
-        mid = F.concat(lo, F.lit("5"))
+    def pick(c, k):
+        lo, hi, mid = c["lo"], c["hi"], c["mid"]
         lo_ok = read(lo, p - k) == a
         hi_ok = read(hi, p - k) == a
         mid_v = read(mid, p - k - 1)
@@ -102,12 +101,21 @@ def _shortest_digits(v: Column, p: Column, d: Column) -> Column:
                        >= F.concat(F.lit("0."), mid).cast("decimal(38,37)"))
         tie_break = F.when(integral, v_above_mid).otherwise(d_above_mid)
         take_hi = F.when(lo_ok & hi_ok, F.when(mid_v != a, mid_v < a).otherwise(tie_break)).otherwise(hi_ok)
-        chosen = F.when(take_hi, hi).otherwise(lo)
-        digits = F.regexp_replace(chosen, "0+\\z", "")
-        point = p + F.length(chosen) - F.lit(k)
-        return F.when((F.length(d) > k) & (lo_ok | hi_ok), F.struct(point.alias("p"), digits.alias("d")))
-    # Shortest first; only values whose Java digits are longer than k try k.
-    return F.coalesce(*[candidate(k) for k in range(1, 18)], F.struct(p.alias("p"), d.alias("d")))
+        return F.when(lo_ok | hi_ok, F.when(take_hi, hi).otherwise(lo))
+
+    def candidate(k):
+        lo = F.substr(d, F.lit(1), k)
+        near = F.struct(lo.alias("lo"), (lo.cast("decimal(38,0)") + F.lit(1)).cast("string").alias("hi"),
+                        F.concat(lo, F.lit("5")).alias("mid"))
+        chosen = let(near, lambda c: pick(c, k))
+        return let(chosen, lambda x: F.when(x.isNotNull(), F.struct(
+            (p + F.length(x) - k).alias("p"), F.regexp_replace(x, "0+\\z", "").alias("d"))))
+    # Lengths 1 ... len(d) - 1, shortest first; coalesce stops at the first
+    # that reads back, so most values try few or none.
+    none = F.lit(None).cast("struct<p:int,d:string>")
+    lengths = F.sequence(F.lit(1), F.least(F.length(d) - 1, F.lit(17)))
+    shorter = F.when(F.length(d) > 1, F.aggregate(lengths, none, lambda acc, k: F.coalesce(acc, candidate(k))))
+    return F.coalesce(shorter, F.struct(p.cast("int").alias("p"), d.alias("d")))
 
 
 def _render_java(s: Column, v: Column) -> Column:
@@ -118,8 +126,9 @@ def _render_java(s: Column, v: Column) -> Column:
     no_lead = F.regexp_replace(digits0, "\\A0+", "")
     point = F.length(int_part) + exp - (F.length(digits0) - F.length(no_lead))
     digits = F.regexp_replace(no_lead, "0+\\z", "")
-    parts = F.struct(_shortest_digits(v, point, digits).alias("pd"), s.startswith("-").alias("neg"))
-    return let(parts, lambda t: _layout(t["pd"]["p"], t["pd"]["d"], t["neg"]))
+    parts = F.struct(point.alias("p"), digits.alias("d"), s.startswith("-").alias("neg"))
+    return let(parts, lambda t: let(_shortest_digits(v, t["p"], t["d"]),
+                                    lambda pd: _layout(pd["p"], pd["d"], t["neg"])))
 
 
 def python_float_repr(x) -> Column:
