@@ -45,41 +45,41 @@ def cell_diff_by_key(prepared: DataFrame, info: DataFrame) -> DataFrame:
 
 
 def _masked_keys(df: DataFrame) -> DataFrame:
-    """One row per (row, position j): a digest of the cells with cell j masked.
+    """One narrow row per (row, position j): request_id, pos, j, the cell at j
+    and mkey, a SHA-256 digest of the other cells (cell j masked).
 
     Cells are length-prefixed (NULL written as 'N') so different cell lists
-    never give the same text.
+    never give the same text, and two rows share the digest for j exactly
+    when they agree at every other position (NULL equal to NULL).
     """
     enc = F.transform(F.col("cells"), lambda x: F.coalesce(F.concat(F.length(x).cast("string"), F.lit(":"), x),
                                                            F.lit("N")))
-    with_j = df.select("*", F.explode(F.sequence(F.lit(0), F.size("cells") - 1)).alias("j"))
-    masked = F.transform(enc, lambda x, i: F.when(i == F.col("j"), F.lit("*")).otherwise(x))
-    return with_j.withColumn("mkey", F.sha2(F.array_join(masked, ","), 256))
+    with_j = df.select("request_id", "pos", "cells", enc.alias("_enc"),
+                       F.explode(F.sequence(F.lit(0), F.size("cells") - 1)).alias("j"))
+    masked = F.transform(F.col("_enc"), lambda x, i: F.when(i == F.col("j"), F.lit("*")).otherwise(x))
+    return with_j.select("request_id", "pos", "j", F.get(F.col("cells"), F.col("j")).alias("value"),
+                         F.unhex(F.sha2(F.array_join(masked, ","), 256)).alias("mkey"))
 
 
 def near_matches(statuses: DataFrame, prepared: DataFrame) -> DataFrame:
     """Right rows equal to a missing left row at every position but one.
 
-    Each row is expanded once per position into a digest of its other cells;
-    rows that agree everywhere except position j share the digest for j, so
-    the candidates come from an equi-join (no pairwise comparison), and the
-    cells are compared exactly afterwards.
+    Each row is expanded once per position into a digest of its other cells
+    and the one cell left out; rows that agree everywhere except position j
+    share the digest for j, so candidates come from an equi-join of these
+    narrow rows (no pairwise comparison, and whole rows are never shuffled
+    per position).  A pair is kept when the cells at j differ.
     """
     wide = prepared.where(F.size("cells") >= 2)
     missing = statuses.where((F.col("side") == "left") & (F.col("status") == "missing")).select("request_id", "pos")
     left = _masked_keys(wide.where(F.col("side") == "left").join(missing, ["request_id", "pos"], "left_semi")) \
-        .select("request_id", "pos", "j", "mkey", F.col("cells").alias("_l"))
+        .select("request_id", "pos", "j", "mkey", F.col("value").alias("left_value"))
     right_ids = missing.select("request_id").distinct()
     right = _masked_keys(wide.where(F.col("side") == "right").join(right_ids, "request_id", "left_semi")) \
-        .select("request_id", F.col("pos").alias("right_pos"), "j", "mkey", F.col("cells").alias("_r"))
+        .select("request_id", F.col("pos").alias("right_pos"), "j", "mkey", F.col("value").alias("right_value"))
     pairs = left.join(right, ["request_id", "j", "mkey"])
-    lv = F.get(F.col("_l"), F.col("j"))
-    rv = F.get(F.col("_r"), F.col("j"))
-    same_elsewhere = F.forall(F.sequence(F.lit(0), F.size("_l") - 1),
-                              lambda i: (i == F.col("j")) | F.get(F.col("_l"), i).eqNullSafe(F.get(F.col("_r"), i)))
-    return pairs.where(~lv.eqNullSafe(rv) & (F.size("_l") == F.size("_r")) & same_elsewhere).select(
-        "request_id", "pos", "right_pos", F.col("j").cast("int").alias("position"),
-        lv.alias("left_value"), rv.alias("right_value"))
+    return pairs.where(~F.col("left_value").eqNullSafe(F.col("right_value"))).select(
+        "request_id", "pos", "right_pos", F.col("j").cast("int").alias("position"), "left_value", "right_value")
 
 
 def top_repeated_rows(prepared: DataFrame, n: int = 10) -> DataFrame:
