@@ -2,7 +2,9 @@
 
 Each ``sql/<job>.sql`` file computes the same result as the job of that name
 over the tables registered as views under their names.  The tests run them
-with DuckDB and compare.
+with DuckDB and compare.  Queries over row statuses are written as a final
+SELECT over the ``statuses`` (and ``thresholds``) common table expressions of
+``sql/row_statuses.sql``, which is put in front of them.
 """
 from __future__ import annotations
 
@@ -10,6 +12,17 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
 
+# Jobs whose SQL is a final SELECT over the row-status expressions.
+OVER_STATUSES = ("classify_rows", "unmatched_left", "matched_right", "unmatched_right", "match_coverage",
+                 "similarity_score")
+
 
 def reference_sql() -> dict[str, str]:
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    statuses = (SQL_DIR / "row_statuses.sql").read_text()
+    out = {}
+    for p in sorted(SQL_DIR.glob("*.sql")):
+        if p.stem == "row_statuses":
+            continue
+        text = p.read_text()
+        out[p.stem] = statuses + text if p.stem in OVER_STATUSES else text
+    return out
