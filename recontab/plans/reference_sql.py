@@ -3,7 +3,8 @@
 Each ``sql/<job>.sql`` file computes the same result as the job of that name
 over the tables registered as views under their names.  The tests run them
 with DuckDB and compare.  Queries over row statuses are written as a final
-SELECT over the common table expressions (``numbered``, ``side_facts``,
+SELECT over the common table expressions (``lines``, ``data_rows``, ``numbered``,
+``side_facts``,
 ``fingerprinted``, ``thresholds``, ``statuses``) of
 ``sql/row_statuses.sql``, which is put in front of them.
 """
@@ -17,7 +18,8 @@ SQL_DIR = Path(__file__).with_name("sql")
 OVER_STATUSES = ("classify_rows", "unmatched_left", "matched_right", "unmatched_right", "match_coverage",
                  "similarity_score", "compare_row_counts", "duplication_profile", "surplus_rows",
                  "scan_delimited", "exclude_columns", "trim_cells", "canonicalize_text", "prepare_table",
-                 "row_fingerprint", "content_index", "match_rows")
+                 "row_fingerprint", "content_index", "match_rows", "line_lookup", "preview_lines",
+                 "field_count_histogram", "key_conflicts")
 
 
 def reference_sql() -> dict[str, str]:
