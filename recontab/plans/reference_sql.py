@@ -2,11 +2,11 @@
 
 Each ``sql/<job>.sql`` file computes the same result as the job of that name
 over the tables registered as views under their names.  The tests run them
-with DuckDB and compare.  Queries over row statuses are written as a final
-SELECT over the common table expressions (``lines``, ``data_rows``, ``numbered``,
-``side_facts``,
-``fingerprinted``, ``thresholds``, ``statuses``) of
-``sql/row_statuses.sql``, which is put in front of them.
+with DuckDB and compare.  Queries over decoded lines, prepared rows or row
+statuses are written as a final SELECT over the common table expressions
+(``lines``, ``data_rows``, ``numbered``, ``side_facts``, ``fingerprinted``,
+``thresholds``, ``statuses``) of ``sql/row_statuses.sql``, which is put in
+front of them.
 """
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
 
-# Jobs whose SQL is a final SELECT over the row-status expressions.
+# Jobs whose SQL is a final SELECT over the expressions of row_statuses.sql.
 OVER_STATUSES = ("classify_rows", "unmatched_left", "matched_right", "unmatched_right", "match_coverage",
                  "similarity_score", "compare_row_counts", "duplication_profile", "surplus_rows",
                  "scan_delimited", "exclude_columns", "trim_cells", "canonicalize_text", "prepare_table",
