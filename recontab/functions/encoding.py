@@ -32,7 +32,10 @@ def repair_mojibake_once(c) -> Column:
         raw = F.when(single_byte, F.encode(as_bytes, "ISO-8859-1"))
         fixed = F.when(F.is_valid_utf8(raw.cast("string")), F.decode(raw, "UTF-8"))
         return let(fixed, lambda f: F.when(f.isNotNull() & (f != line), f).otherwise(line))
-    return F.when(_col(c).isNull(), _col(c)).otherwise(let(_col(c), body))
+    c = _col(c)
+    # ASCII text maps to itself: no Windows-1252 specials, and its Latin-1
+    # bytes decode as the same UTF-8 text.
+    return F.when(c.isNull() | ~c.rlike("[^\\x{00}-\\x{7F}]"), c).otherwise(let(c, body))
 
 
 def repair_mojibake(c, passes: int = 2) -> Column:
