@@ -183,7 +183,9 @@ def normalize_number(c) -> Column:
     def body(cell):
         return F.when(cell.isNull(), cell).otherwise(
             let(_unmark(cell), lambda u: F.coalesce(_plain_decimal_repr(u), general(u, cell))))
-    return let(_col(c), body)
+    c = _col(c)
+    # Without a digit, inf or nan no cell reads as a number.
+    return F.when(c.isNull() | ~c.rlike("(?i)[0-9]|inf|nan"), c).otherwise(let(c, body))
 
 
 def is_number_like(c) -> Column:
