@@ -19,7 +19,8 @@ OVER_STATUSES = ("classify_rows", "unmatched_left", "matched_right", "unmatched_
                  "similarity_score", "compare_row_counts", "duplication_profile", "surplus_rows",
                  "scan_delimited", "exclude_columns", "trim_cells", "canonicalize_text", "prepare_table",
                  "row_fingerprint", "content_index", "match_rows", "line_lookup", "preview_lines",
-                 "field_count_histogram", "key_conflicts")
+                 "field_count_histogram", "key_conflicts", "field_profile", "top_repeated_rows",
+                 "export_unmatched", "sample_unmatched")
 
 
 def reference_sql() -> dict[str, str]:
