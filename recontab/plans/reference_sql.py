@@ -20,7 +20,8 @@ OVER_STATUSES = ("classify_rows", "unmatched_left", "matched_right", "unmatched_
                  "scan_delimited", "exclude_columns", "trim_cells", "canonicalize_text", "prepare_table",
                  "row_fingerprint", "content_index", "match_rows", "line_lookup", "preview_lines",
                  "field_count_histogram", "key_conflicts", "field_profile", "top_repeated_rows",
-                 "export_unmatched", "sample_unmatched")
+                 "export_unmatched", "sample_unmatched", "cell_diff_by_key", "trim_impact",
+                 "number_format_profile")
 
 
 def reference_sql() -> dict[str, str]:
