@@ -54,8 +54,9 @@ def compare_schemas(stats: DataFrame, request_ids: DataFrame) -> DataFrame:
             .join(request_ids, "request_id", "left_semi")
             .select("request_id", F.coalesce("left", F.lit(0)).alias("wl"),
                     F.coalesce("right", F.lit(0)).alias("wr")))
-    pos = wide.select("*", F.explode(F.sequence(F.lit(0), F.greatest("wl", "wr") - 1)).alias("position")) \
-        .where(F.col("position") < F.greatest("wl", "wr"))
+    # sequence(0, -1) counts down, so requests with no positions are left out first.
+    pos = wide.where(F.greatest("wl", "wr") > 0).select(
+        "*", F.explode(F.sequence(F.lit(0), F.greatest("wl", "wr") - 1)).alias("position"))
     in_l = F.col("position") < F.col("wl")
     in_r = F.col("position") < F.col("wr")
     return pos.select(

@@ -21,7 +21,8 @@ OVER_STATUSES = ("classify_rows", "unmatched_left", "matched_right", "unmatched_
                  "row_fingerprint", "content_index", "match_rows", "line_lookup", "preview_lines",
                  "field_count_histogram", "key_conflicts", "field_profile", "top_repeated_rows",
                  "export_unmatched", "sample_unmatched", "cell_diff_by_key", "trim_impact",
-                 "number_format_profile")
+                 "number_format_profile", "compare_schemas", "fingerprint_collisions", "drop_field",
+                 "canonicalization_collisions")
 
 
 def reference_sql() -> dict[str, str]:

@@ -92,6 +92,7 @@ def test_matches_are_not_consumed(spark, folder):
 def test_both_empty_scores_100(spark, folder):
     s = _summary(spark, folder, 7)
     assert (s.status, s.n1, s.n2, s.similarity) == ("compared", 0, 0, 100.0)
+    assert jobs.compare_schemas(spark, folder).where("request_id = 7").count() == 0
 
 
 def test_width_mismatch_skips_matching(spark, folder):
