@@ -22,7 +22,8 @@ OVER_STATUSES = ("classify_rows", "unmatched_left", "matched_right", "unmatched_
                  "field_count_histogram", "key_conflicts", "field_profile", "top_repeated_rows",
                  "export_unmatched", "sample_unmatched", "cell_diff_by_key", "trim_impact",
                  "number_format_profile", "compare_schemas", "fingerprint_collisions", "drop_field",
-                 "canonicalization_collisions", "validate_extracts", "quarantine_bad_lines")
+                 "canonicalization_collisions", "validate_extracts", "quarantine_bad_lines",
+                 "request_validation")
 
 
 def reference_sql() -> dict[str, str]:
