@@ -23,7 +23,7 @@ OVER_STATUSES = ("classify_rows", "unmatched_left", "matched_right", "unmatched_
                  "export_unmatched", "sample_unmatched", "cell_diff_by_key", "trim_impact",
                  "number_format_profile", "compare_schemas", "fingerprint_collisions", "drop_field",
                  "canonicalization_collisions", "validate_extracts", "quarantine_bad_lines",
-                 "request_validation")
+                 "request_validation", "write_delimited")
 
 
 def reference_sql() -> dict[str, str]:
