@@ -7,9 +7,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from . import byte_bpe, token_counts, token_files, url_filter
+from . import byte_bpe, language_id, main_text, token_counts, token_files, url_filter
 
 URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
 
@@ -45,3 +46,21 @@ def packed_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encode_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of the documents that are left."""
     return byte_bpe.encode_documents(docs, _tokenizer("byte_bpe_50k.tiktoken"))
+
+
+def _part(id_col: str, parts: int) -> Column:
+    """Which of so many parts a row is in, by the CRC-32 of its id written as text."""
+    return F.crc32(F.encode(F.coalesce(F.col(id_col).cast("string"), F.lit("")), "UTF-8")) % parts
+
+
+def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of every page, without what surrounds it."""
+    return main_text.extract_main_text(_table(spark, tables_dir, "pages"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    docs = _table(spark, tables_dir, "documents")
+    model = language_id.fit(docs.where(_part("doc_id", 4) != 2))
+    return (language_id.predict(docs, model)
+            .select("doc_id", (_part("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score", "n_spans"))
