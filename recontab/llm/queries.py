@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_bpe, language_id, main_text, token_counts, token_files, url_filter
+from . import byte_bpe, decontamination, language_id, main_text, similarity_join, token_counts, token_files, url_filter
 
 URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
 
@@ -64,3 +64,13 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language_id.fit(docs.where(_part("doc_id", 4) != 2))
     return (language_id.predict(docs, model)
             .select("doc_id", (_part("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score", "n_spans"))
+
+
+def similar_document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that are near copies of one another, as components of links."""
+    return similarity_join.similar_documents(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that contain a benchmark item, with the share of it that they have."""
+    return decontamination.find_items(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
