@@ -29,16 +29,19 @@ TILE_SHINGLES = 2_000_000  # shingles of a group that one task opens at a time
 _U = np.uint64
 
 
-def _prefix(tokens: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """The first shingles in order: two sets that are similar enough share one of theirs."""
+def _prefix(tokens: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first shingles in order: two sets that are similar enough share one of theirs.
+
+    Also the shingles that tell a set's group: the common ones where they are most
+    of it, so that the copies of one text meet whatever was changed in each.
+    """
     size = len(tokens) - -(-NUMERATOR * len(tokens) // DENOMINATOR) + 1
-    head = tokens[:size]
-    if len(common) and len(head):
-        at = np.minimum(np.searchsorted(common, tokens), len(common) - 1)
-        late = common[at] == tokens
+    if len(common) and len(tokens):
+        late = common[np.minimum(np.searchsorted(common, tokens), len(common) - 1)] == tokens
         if late[:size].any():
-            head = np.concatenate([tokens[~late], tokens[late]])[:size]
-    return head
+            most = 2 * np.count_nonzero(late) >= len(tokens)
+            return np.concatenate([tokens[~late], tokens[late]])[:size], tokens[late] if most else tokens
+    return tokens[:size], tokens
 
 
 def _node(tokens: np.ndarray) -> int:
@@ -71,7 +74,7 @@ def _common(docs: DataFrame, text_col: str, rounds: int = 2) -> np.ndarray:
             hasher = WordHasher()
 
             def step(texts):
-                heads = [_prefix(s, sent.value) for s in hasher.sets(texts)]
+                heads = [_prefix(s, sent.value)[0] for s in hasher.sets(texts)]
                 tokens, n = np.unique(np.concatenate(heads), return_counts=True)
                 keep = (n > 1) & ~np.isin(tokens, sent.value)
                 return {"token": tokens[keep].view("i8"), "n": n[keep]}
@@ -97,10 +100,11 @@ def _profiles(docs: DataFrame, common: np.ndarray, id_col: str, text_col: str) -
             sets = hasher.sets(texts)
             out = {"doc": keys, "n": [len(s) for s in sets], "node": [], "grp": [], "bitmap": [], "prefix": []}
             for s in sets:
+                head, telling = _prefix(s, sent.value)
                 out["node"].append(_node(s))
-                out["grp"].append(int(mix(s ^ _U(0xA5A5A5A5)).min(initial=_U(2**64 - 1)).view("i8")))
+                out["grp"].append(int(mix(telling ^ _U(0xA5A5A5A5)).min(initial=_U(2**64 - 1)).view("i8")))
                 out["bitmap"].append(_bitmap(s, _bits(len(s))).view("i8"))
-                out["prefix"].append(_prefix(s, sent.value).view("i8"))
+                out["prefix"].append(head.view("i8"))
             return out
         return step
 
