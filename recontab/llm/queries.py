@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_bpe, decontamination, language_id, main_text, similarity_join, token_counts, token_files, url_filter
+from . import backoff_lm, byte_bpe, decontamination, language_id, main_text, similarity_join, token_counts, token_files, url_filter
 
 URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
 
@@ -74,3 +74,10 @@ def similar_document_components(spark: SparkSession, tables_dir: str) -> DataFra
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that contain a benchmark item, with the share of it that they have."""
     return decontamination.find_items(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is under a model of six sevenths of them."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", (_part("doc_id", 7) != 2).alias("train"))
+    return (backoff_lm.score_documents(docs, "train")
+            .select("doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"))
