@@ -3,8 +3,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Batches are cut to about this many bytes of string data, so that one batch of
@@ -44,6 +46,25 @@ def map_columns(
     return df.mapInArrow(run, schema)
 
 
+def keep_texts(df: DataFrame, text_col: str, start: Callable[[], Callable[[list], list[bool]]]) -> DataFrame:
+    """The rows of ``df``, with all their columns, whose text the function keeps.
+
+    ``start`` returns the function that gets a list of texts and says of each
+    whether it stays.
+    """
+    def run(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        step = start()
+        for texts in columns:
+            kept: list[bool] = []
+            batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.large_string())], ["text"])
+            for piece in pieces(batch):
+                kept.extend(step(piece.column(0).to_pylist()))
+            yield pd.Series(kept, dtype=bool)
+
+    run.__annotations__ = {"columns": Iterator[pd.Series], "return": Iterator[pd.Series]}
+    return df.where(F.pandas_udf(run, "boolean")(F.col(text_col)))
+
+
 def _arrow_schema(schema: str) -> pa.Schema:
     from pyspark.sql.pandas.types import to_arrow_schema
 

@@ -12,13 +12,15 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .batches import map_columns
+from .batches import keep_texts, map_columns
 from .shingles import SIZE, WordHasher, mix
 
 MISS = 1e-9
@@ -92,6 +94,25 @@ def normal(text: str | None) -> bytes:
     return _PUNCTUATION.sub(b" ", (text or "").lower().encode("utf-8", "surrogatepass"))
 
 
+def _indexes(items: DataFrame, threshold: float, item_id_col: str, item_text_col: str) -> Iterator[Broadcast]:
+    """Indexes of all items, in blocks that fit a task's memory."""
+    some = items.where(F.col(item_text_col).isNotNull()).select(item_id_col, item_text_col)
+    size = some.agg(F.coalesce(F.sum(F.octet_length(item_text_col)), F.lit(0))).first()[0]
+    blocks = max(1, math.ceil(size / ITEM_BYTES))
+    for k in range(blocks):
+        block = some.where(F.pmod(F.xxhash64(item_text_col), F.lit(blocks)) == k).collect()
+        yield items.sparkSession.sparkContext.broadcast(ItemIndex([tuple(r) for r in block], threshold))
+
+
+def without_items(docs: DataFrame, items: DataFrame, threshold: float = 0.8, text_col: str = "text",
+                  item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
+    """The documents that contain no item; all their columns stay as they are."""
+    for index in _indexes(items, threshold, item_id_col, item_text_col):
+        docs = keep_texts(docs, text_col, lambda index=index: lambda texts: [
+            not found for found in index.value.search_batch(texts)])
+    return docs
+
+
 def find_items(docs: DataFrame, items: DataFrame, threshold: float = 0.8, id_col: str = "doc_id",
                text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Items whose shingles a document contains to at least ``threshold``.
@@ -103,14 +124,8 @@ def find_items(docs: DataFrame, items: DataFrame, threshold: float = 0.8, id_col
     give a row each; other columns are ignored.
     """
     types = dict(docs.dtypes), dict(items.dtypes)
-    some = items.where(F.col(item_text_col).isNotNull()).select(item_id_col, item_text_col)
-    size = some.agg(F.coalesce(F.sum(F.octet_length(item_text_col)), F.lit(0))).first()[0]
-    blocks = max(1, math.ceil(size / ITEM_BYTES))
     found = []
-    for k in range(blocks):
-        block = some.where(F.pmod(F.xxhash64(item_text_col), F.lit(blocks)) == k).collect()
-        index = docs.sparkSession.sparkContext.broadcast(ItemIndex([tuple(r) for r in block], threshold))
-
+    for index in _indexes(items, threshold, item_id_col, item_text_col):
         def start(index=index):
             def step(keys, texts):
                 rows = [(key, item, share) for key, got in zip(keys, index.value.search_batch(texts)) for item, share in got]

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .batches import map_columns, pieces
+from .batches import keep_texts, map_columns, pieces
 
 GRAMS = (1, 2, 3, 4)
 BUCKETS = 1 << 17
@@ -187,6 +187,19 @@ class Labeller:
         return [(c, labels[e - s:e], letters[e - s:e]) for c, s, e in zip(cut, sizes, ends)]
 
 
+    def judge(self, texts: list[str | None]) -> list[tuple[str, float, int]]:
+        """The main language of each text, its share of the letters, and the number of spans."""
+        languages, out = self.model.languages, []
+        for _, labels, sizes in self.label(texts) if languages else [([], None, np.zeros(0))] * len(texts):
+            if sizes.any():
+                letters = np.bincount(labels, sizes, len(languages))
+                out.append((languages[int(letters.argmax())], float(letters.max() / letters.sum()),
+                            1 + int(np.count_nonzero(np.diff(labels)))))
+            else:
+                out.append((UNKNOWN, 0.0, 0))
+        return out
+
+
 def spans(words: list[str], labels: np.ndarray, languages: list[str]) -> list[tuple[str, int, int]]:
     """Spans of equal labels: language, first word, word behind the last."""
     cuts = [0, *(np.flatnonzero(np.diff(labels)) + 1).tolist(), len(words)]
@@ -205,22 +218,26 @@ def predict(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str
 
     def start():
         labeller = Labeller(sent.value)
-        languages = sent.value.languages
 
         def step(keys, texts):
-            out = {id_col: keys, "lang_pred": [], "score": [], "n_spans": []}
-            for _, labels, sizes in labeller.label(texts) if languages else [(None, None, np.zeros(0))] * len(texts):
-                if sizes.any():
-                    letters = np.bincount(labels, sizes, len(languages))
-                    out["lang_pred"].append(languages[int(letters.argmax())])
-                    out["score"].append(float(letters.max() / letters.sum()))
-                    out["n_spans"].append(1 + int(np.count_nonzero(np.diff(labels))))
-                else:
-                    out["lang_pred"].append(UNKNOWN)
-                    out["score"].append(0.0)
-                    out["n_spans"].append(0)
-            return out
+            found = labeller.judge(texts)
+            return {id_col: keys, "lang_pred": [f[0] for f in found], "score": [f[1] for f in found],
+                    "n_spans": [f[2] for f in found]}
         return step
 
     return map_columns(docs.select(id_col, text_col),
                        f"`{id_col}` {id_type}, lang_pred string, score double, n_spans bigint", start)
+
+
+def keep_identified(docs: DataFrame, model: Model, least: float = 0.5, text_col: str = "text") -> DataFrame:
+    """The documents with a language that holds at least ``least`` of their letters.
+
+    Texts that are null or have no letter go.  All columns stay as they are.
+    """
+    sent = docs.sparkSession.sparkContext.broadcast(model)
+
+    def start():
+        labeller = Labeller(sent.value)
+        return lambda texts: [lang != UNKNOWN and share >= least for lang, share, _ in labeller.judge(texts)]
+
+    return keep_texts(docs, text_col, start)

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import backoff_lm, byte_bpe, decontamination, language_id, main_text, similarity_join, token_counts, token_files, url_filter
+from . import backoff_lm, byte_bpe, decontamination, fingerprints, language_id, main_text, similarity_join, token_counts, token_files, url_filter
 
 URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
 
@@ -43,6 +43,21 @@ def packed_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_files.token_file_digests(_table(spark, tables_dir, "documents"), _tokenizer("word_bpe_49k.json"))
 
 
+def language_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents with a language that the labelled ones of the same table tell."""
+    return language_id.keep_identified(docs, language_id.fit(docs))
+
+
+def similarity_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """One document of each group of near copies."""
+    return similarity_join.one_of_each(docs)
+
+
+def benchmark_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents that contain no item of the benchmark."""
+    return decontamination.without_items(docs, _table(spark, tables_dir, "benchmark"))
+
+
 def encode_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of the documents that are left."""
     return byte_bpe.encode_documents(docs, _tokenizer("byte_bpe_50k.tiktoken"))
@@ -81,3 +96,8 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text", (_part("doc_id", 7) != 2).alias("train"))
     return (backoff_lm.score_documents(docs, "train")
             .select("doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"))
+
+
+def edit_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How fingerprints tell an edited document from the document after it."""
+    return fingerprints.fingerprint_edits(_table(spark, tables_dir, "documents"))

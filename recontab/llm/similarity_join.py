@@ -236,3 +236,17 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     return (profiles.select("doc", "n", "node").join(of_node, "node", "left")
             .select(F.col("doc").alias(id_col), F.col("n").alias("n_shingles"),
                     F.coalesce("first", "doc").alias("component_id")))
+
+
+def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Of each component of similar documents, the one with the smallest id.
+
+    All columns stay as they are.  Documents without words and rows without an id
+    stay; of rows that repeat both id and text, one stays.
+    """
+    found = materialize(similar_documents(docs, id_col, text_col), "components")
+    later = found.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
+    again = found.where("n_shingles > 0").groupBy(id_col).count().where("count > 1").select(id_col)
+    kept = docs.join(later, id_col, "left_anti").select(docs.columns)
+    repeated = kept.join(again, id_col, "left_semi").select(docs.columns).dropDuplicates([id_col, text_col])
+    return kept.join(again, id_col, "left_anti").select(docs.columns).unionByName(repeated)
