@@ -82,17 +82,29 @@ def as_text(cells: str) -> Column:
     return F.expr(f"array_join(transform({cells}, c -> concat_ws('.', hex(c.n), hex(c.sum), hex(c.checks))), '-')")
 
 
+def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The rows with a key of id and text, and the number of each copy of a repeated row."""
+    keyed = docs.select(F.xxhash64(id_col, text_col).alias("key"), F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
+    return keyed.withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("key")))
+
+
 def following(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Each row's number, and those of the rows before and after it by ascending id.
+    """For each row, the rows before and after it by ascending id.
+
+    Returns ``row``, a number for it, ``key`` and ``place`` to find it by, its length
+    ``n``, and ``next`` and ``before``.
 
     Rows are ordered within ranges of ids; only the ends of the ranges, a row for
     each, are put in order together.  The last row is followed by the first.
     """
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc"),
-                       F.coalesce(F.length(text_col), F.lit(0)).alias("n"))
-    dealt = materialize(rows.repartitionByRange("doc", "row").withColumn("part", F.spark_partition_id()), "document-ranges")
+    narrow = docs.select(F.xxhash64(id_col, text_col).alias("key"), F.col(id_col).alias("doc"),
+                         F.coalesce(F.length(text_col), F.lit(0)).alias("n"))
+    dealt = materialize(narrow.repartitionByRange("doc", "key").withColumn("part", F.spark_partition_id())
+                        .withColumn("row", F.monotonically_increasing_id())
+                        .withColumn("copy", F.row_number().over(Window.partitionBy("part", "key").orderBy("row"))),
+                        "document-ranges")
     inside = Window.partitionBy("part").orderBy(F.col("doc").asc_nulls_first(), "row")
-    near = dealt.select("row", "n", "part", F.lead("row").over(inside).alias("next"),
+    near = dealt.select("row", "key", "copy", "n", "part", F.lead("row").over(inside).alias("next"),
                         F.struct(F.lag("row").over(inside).alias("row"), F.lag("n").over(inside).alias("n")).alias("last"))
     over = Window.orderBy("part")
     ends = dealt.groupBy("part").agg(F.min_by("row", F.struct("doc", "row")).alias("first"),
@@ -101,7 +113,7 @@ def following(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     ends = ends.select("part", F.coalesce(F.lead("first").over(over), F.first("first").over(everywhere)).alias("next_first"),
                        F.coalesce(F.lag("end").over(over), F.last("end").over(everywhere)).alias("end_before"))
     return near.join(ends, "part").select(
-        "row", "n", F.coalesce("next", "next_first").alias("next"),
+        "row", "key", F.col("copy").alias("place"), "n", F.coalesce("next", "next_first").alias("next"),
         F.when(F.col("last.row").isNull(), F.col("end_before")).otherwise(F.col("last")).alias("before"))
 
 
@@ -113,12 +125,12 @@ def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     edited text's and to the next document's) and ``n_recovered``: how many differing
     paragraph digests the edit's fingerprints gave back, null if too many differ.  A
     null text counts as empty; two empty texts are alike.  Rows with equal ids follow
-    each other in the order of the table.  Other columns are ignored.
+    each other in the order of a hash of their texts.  Other columns are ignored.
     """
     order = following(docs, id_col, text_col)
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc"),
-                        F.coalesce(text_col, F.lit("")).alias("text"))
-    placed = texts.join(order, "row")
+    texts = _keyed(docs, id_col, text_col).withColumn("text", F.coalesce("text", F.lit("")))
+    # Copies are compared as a range: as a join key they would have the texts shuffled once more.
+    placed = texts.join(order, (texts["key"] == order["key"]) & (F.col("copy") <= F.col("place")) & (F.col("copy") >= F.col("place")))
     gifts = placed.select(F.col("before.row").alias("row"), F.expr("left(text, cast(before.n div 4 as int))").alias("gift"))
     edited = (placed.join(gifts, "row").withColumn("edited", F.concat(F.expr("left(text, cast(n - n div 4 as int))"), "gift"))
               .select("row", "doc", "n", "next", F.sha2(F.encode("edited", "UTF-8"), 256).alias("edited_sha256"),
