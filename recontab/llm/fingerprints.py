@@ -29,17 +29,15 @@ def digests(text: Column) -> Column:
     return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(_PARAGRAPH), F.lit(0)), lambda p: F.xxhash64(p)))
 
 
-def _place(digest: str, cell: str, cells: int) -> str:
-    """SQL: whether a digest belongs to a cell, counted through all rows."""
-    return f"(shiftrightunsigned({digest}, 16 * ({cell} div {cells})) & {cells - 1}) = {cell} % {cells}"
-
-
 def sketch(digests_col: str, cells: int = CELLS) -> Column:
-    """The table of an array of digests: number, XOR and XOR of the checks of each cell."""
-    return F.expr(f"""transform(sequence(0, {ROWS * cells - 1}), i -> aggregate(
-        filter({digests_col}, h -> {_place('h', 'cast(i as int)', cells)}),
+    """The table of an array of digests: number, XOR and XOR of the checks of each cell.
+
+    Each row of cells takes other bits of the digests.
+    """
+    return F.concat(*[F.expr(f"""transform(sequence(0L, {cells - 1}L), i -> aggregate(
+        filter({digests_col}, h -> (shiftrightunsigned(h, {16 * row}) & {cells - 1}L) = i),
         named_struct('n', 0, 'sum', 0L, 'checks', 0L),
-        (c, h) -> named_struct('n', c.n + 1, 'sum', c.sum ^ h, 'checks', c.checks ^ xxhash64(h))))""")
+        (c, h) -> named_struct('n', c.n + 1, 'sum', c.sum ^ h, 'checks', c.checks ^ xxhash64(h))))""") for row in range(ROWS)])
 
 
 def subtract(a: str, b: str) -> Column:
@@ -57,7 +55,7 @@ def peel(difference: str, cells: int = CELLS) -> Column:
                                            c -> named_struct('n', c.n, 'sum', c.sum)))),
             s, (t, single) -> if(size(single) = 0, t, named_struct(
                 'cells', transform(t.cells, (c, i) -> aggregate(
-                    filter(single, p -> {_place('p.sum', 'i', cells)}), c,
+                    filter(single, p -> (shiftrightunsigned(p.sum, 16 * cast(i div {cells} as int)) & {cells - 1}) = i % {cells}), c,
                     (x, p) -> named_struct('n', x.n - p.n, 'sum', x.sum ^ p.sum, 'checks', x.checks ^ xxhash64(p.sum)))),
                 'found', concat(t.found, transform(single, p -> p.sum))))))""")
 
@@ -88,14 +86,14 @@ def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return keyed.withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("key")))
 
 
-def following(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """For each row, the rows before and after it by ascending id.
+def preceding(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """For each row, the row before it by ascending id.
 
-    Returns ``row``, a number for it, ``key`` and ``place`` to find it by, its length
-    ``n``, and ``next`` and ``before``.
+    Returns ``key`` and ``place`` to find it by, its length ``n``, and the same three
+    of the row ``before``.
 
     Rows are ordered within ranges of ids; only the ends of the ranges, a row for
-    each, are put in order together.  The last row is followed by the first.
+    each, are put in order together.  The last row comes before the first.
     """
     narrow = docs.select(F.xxhash64(id_col, text_col).alias("key"), F.col(id_col).alias("doc"),
                          F.coalesce(F.length(text_col), F.lit(0)).alias("n"))
@@ -104,17 +102,14 @@ def following(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                         .withColumn("copy", F.row_number().over(Window.partitionBy("part", "key").orderBy("row"))),
                         "document-ranges")
     inside = Window.partitionBy("part").orderBy(F.col("doc").asc_nulls_first(), "row")
-    near = dealt.select("row", "key", "copy", "n", "part", F.lead("row").over(inside).alias("next"),
-                        F.struct(F.lag("row").over(inside).alias("row"), F.lag("n").over(inside).alias("n")).alias("last"))
+    near = dealt.select("key", "copy", "n", "part", F.struct(*[F.lag(c).over(inside).alias(c) for c in ("key", "copy", "n")]).alias("last"))
     over = Window.orderBy("part")
-    ends = dealt.groupBy("part").agg(F.min_by("row", F.struct("doc", "row")).alias("first"),
-                                     F.max_by(F.struct("row", "n"), F.struct("doc", "row")).alias("end"))
+    ends = dealt.groupBy("part").agg(F.max_by(F.struct("key", "copy", "n"), F.struct("doc", "row")).alias("end"))
     everywhere = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ends = ends.select("part", F.coalesce(F.lead("first").over(over), F.first("first").over(everywhere)).alias("next_first"),
-                       F.coalesce(F.lag("end").over(over), F.last("end").over(everywhere)).alias("end_before"))
+    ends = ends.select("part", F.coalesce(F.lag("end").over(over), F.last("end").over(everywhere)).alias("end_before"))
     return near.join(ends, "part").select(
-        "row", "key", F.col("copy").alias("place"), "n", F.coalesce("next", "next_first").alias("next"),
-        F.when(F.col("last.row").isNull(), F.col("end_before")).otherwise(F.col("last")).alias("before"))
+        "key", F.col("copy").alias("place"), "n",
+        F.when(F.col("last.key").isNull(), F.col("end_before")).otherwise(F.col("last")).alias("before"))
 
 
 def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -127,16 +122,22 @@ def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     null text counts as empty; two empty texts are alike.  Rows with equal ids follow
     each other in the order of a hash of their texts.  Other columns are ignored.
     """
-    order = following(docs, id_col, text_col)
+    order = preceding(docs, id_col, text_col)
     texts = _keyed(docs, id_col, text_col).withColumn("text", F.coalesce("text", F.lit("")))
     # Copies are compared as a range: as a join key they would have the texts shuffled once more.
-    placed = texts.join(order, (texts["key"] == order["key"]) & (F.col("copy") <= F.col("place")) & (F.col("copy") >= F.col("place")))
-    gifts = placed.select(F.col("before.row").alias("row"), F.expr("left(text, cast(before.n div 4 as int))").alias("gift"))
-    edited = (placed.join(gifts, "row").withColumn("edited", F.concat(F.expr("left(text, cast(n - n div 4 as int))"), "gift"))
-              .select("row", "doc", "n", "next", F.sha2(F.encode("edited", "UTF-8"), 256).alias("edited_sha256"),
+    placed = texts.join(order.withColumnRenamed("key", "of"), (F.col("key") == F.col("of"))
+                        & (F.col("copy") <= F.col("place")) & (F.col("copy") >= F.col("place"))).drop("of", "copy")
+    given = (placed.select(F.col("before.key").alias("to"), F.col("before.copy").alias("copy"), digests(F.col("text")).alias("own"),
+                           F.expr("left(text, cast(before.n div 4 as int))").alias("gift"))
+             .select("to", "copy", "gift", sketch("own").alias("other"), F.size("own").alias("other_size")))
+    edited = (placed.join(given, (F.col("key") == F.col("to"))
+                          & (F.col("copy") <= F.col("place")) & (F.col("copy") >= F.col("place")))
+              .withColumn("edited", F.concat(F.expr("left(text, cast(n - n div 4 as int))"), "gift"))
+              .select("doc", "n", "other", "other_size", F.sha2(F.encode("edited", "UTF-8"), 256).alias("edited_sha256"),
                       digests(F.col("text")).alias("mine"), digests(F.col("edited")).alias("theirs")))
     small = (edited.withColumn("a", sketch("mine")).withColumn("b", sketch("theirs"))
-             .withColumn("difference", subtract("a", "b")).withColumn("peeled", peel("difference")))
+             .withColumn("difference", subtract("a", "b")).withColumn("peeled", peel("difference"))
+             .withColumn("apart", subtract("a", "other")).withColumn("parted", peel("apart")))
     sizes = F.size("mine"), F.size("theirs")
     fits = F.expr(_is_empty("peeled.cells"))
     again = (small.withColumn("fits", fits)
@@ -145,13 +146,9 @@ def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
              .withColumn("second", F.when(~F.col("fits"), peel("wide", LARGER))))
     recovered = (F.when(F.col("fits"), F.size("peeled.found"))
                  .when(F.expr(_is_empty("second.cells")), F.size("second.found")))
-    marked = materialize(again.select(
-        "row", "doc", "n", "next", "edited_sha256", "a", sizes[0].alias("size"), as_text("b").alias("edited_fingerprint"),
-        recovered.alias("n_recovered"),
-        likeness(F.coalesce(recovered, F.expr(_estimate("wide"))), *sizes).alias("near_edited")), "fingerprints")
-    others = marked.select(F.col("row").alias("next"), F.col("a").alias("other"), F.col("size").alias("other_size"))
-    both = marked.join(others, "next").withColumn("difference", subtract("a", "other")).withColumn("peeled", peel("difference"))
-    differing = F.when(fits, F.size("peeled.found")).otherwise(F.expr(_estimate("difference")))
-    return both.select(F.col("doc").alias(id_col), F.col("n").cast("bigint").alias("n_chars"), "edited_sha256",
-                       as_text("a").alias("fingerprint"), "edited_fingerprint", "near_edited",
-                       likeness(differing, F.col("size"), F.col("other_size")).alias("near_next"), "n_recovered")
+    differing = F.when(F.expr(_is_empty("parted.cells")), F.size("parted.found")).otherwise(F.expr(_estimate("apart")))
+    return again.select(
+        F.col("doc").alias(id_col), F.col("n").cast("bigint").alias("n_chars"), "edited_sha256",
+        as_text("a").alias("fingerprint"), as_text("b").alias("edited_fingerprint"),
+        likeness(F.coalesce(recovered, F.expr(_estimate("wide"))), *sizes).alias("near_edited"),
+        likeness(differing, sizes[0], F.col("other_size")).alias("near_next"), recovered.alias("n_recovered"))
