@@ -89,7 +89,7 @@ def scan_stats(rows: DataFrame, sides: DataFrame) -> DataFrame:
     )
     st = sides.join(agg, ["request_id", "side"], "left")
     w = F.coalesce(F.col("w"), F.lit(0))
-    excl = F.coalesce(F.col("exclude_columns"), F.array().cast("array<int>"))
+    excl = F.coalesce(F.array_compact("exclude_columns"), F.array().cast("array<int>"))
     keep = F.when(w > 0, F.filter(F.sequence(F.lit(0), w - 1), lambda i: ~F.array_contains(excl, i))) \
         .otherwise(F.array().cast("array<int>"))
     return st.select(

@@ -16,7 +16,7 @@ from recontab.operators import files as files_ops
 from recontab.operators import lines as lines_ops
 from recontab.operators import repair as repair_ops
 from recontab.plans.workspace import workspace
-from recontab.session import output_dir, write_keyed_parquet
+from recontab.session import materialize, new_run, write_keyed_parquet
 from recontab.sources.sinks import write_ordered_text
 
 
@@ -428,38 +428,35 @@ def write_delimited_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- jobs that write their results -------------------------------------------------
 #
 # Each takes an optional output folder; by default it writes under the
-# checkpoint folder (see ``session.output_dir``), replacing its earlier output
-# for the same keys.  Each returns the rows it wrote.
-
-def _out(spark, out_dir, job):
-    return out_dir or output_dir(spark, job)
+# checkpoint folder.  Every run writes to a new folder in it (see
+# ``session.new_run`` and ``session.latest_run``) and returns the rows it wrote.
 
 
 def write_delimited(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each request's prepared left rows as headerless delimited UTF-8 text, in order."""
-    rows = write_delimited_rows(spark, tables_dir)
-    write_ordered_text(rows, _out(spark, out_dir, "write_delimited"), "request_id", "line_no", "line")
+    rows = materialize(write_delimited_rows(spark, tables_dir), "write_delimited")
+    write_ordered_text(rows, new_run(spark, "write_delimited", tables_dir, out_dir), "request_id", "line_no", "line")
     return rows
 
 
 def export_unmatched(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write, per request with any, the content of capped then missing left rows."""
-    rows = export_unmatched_rows(spark, tables_dir)
-    write_ordered_text(rows, _out(spark, out_dir, "export_unmatched"), "request_id", "line_no", "content")
+    rows = materialize(export_unmatched_rows(spark, tables_dir), "export_unmatched")
+    write_ordered_text(rows, new_run(spark, "export_unmatched", tables_dir, out_dir), "request_id", "line_no", "content")
     return rows
 
 
 def dedup_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each file without later exact repeats of a line."""
-    rows = dedup_lines_rows(spark, tables_dir)
-    write_ordered_text(rows, _out(spark, out_dir, "dedup_lines"), "file_id", "line_no", "line")
+    rows = materialize(dedup_lines_rows(spark, tables_dir), "dedup_lines")
+    write_ordered_text(rows, new_run(spark, "dedup_lines", tables_dir, out_dir), "file_id", "line_no", "line")
     return rows
 
 
 def drop_field(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write, per valid drop request, the file with the field cut (invalid requests write nothing)."""
-    rows = drop_field_rows(spark, tables_dir)
-    write_ordered_text(rows, _out(spark, out_dir, "drop_field"), "drop_id", "line_no", "line")
+    rows = materialize(drop_field_rows(spark, tables_dir), "drop_field")
+    write_ordered_text(rows, new_run(spark, "drop_field", tables_dir, out_dir), "drop_id", "line_no", "line")
     return rows
 
 
@@ -476,8 +473,8 @@ def clean_extract_report(rows: DataFrame, spark: SparkSession, tables_dir: str)
 
 def clean_extract_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Dedup then cut the field, writing one cleaned file per drop request and a report."""
-    rows = clean_extract_rows(spark, tables_dir)
-    out = _out(spark, out_dir, "clean_extract_files")
+    rows = materialize(clean_extract_rows(spark, tables_dir), "clean_extract_files")
+    out = new_run(spark, "clean_extract_files", tables_dir, out_dir)
     write_ordered_text(rows, out + "/files", "drop_id", "line_no", "line")
     write_keyed_parquet(clean_extract_report(rows, spark, tables_dir), out + "/report", "drop_id")
     return rows
@@ -485,16 +482,16 @@ def clean_extract_files(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 def repair_encoding(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each file's repaired lines as UTF-8."""
-    rows = repair_encoding_rows(spark, tables_dir)
-    write_ordered_text(rows, _out(spark, out_dir, "repair_encoding"), "file_id", "line_no", "line")
+    rows = materialize(repair_encoding_rows(spark, tables_dir), "repair_encoding")
+    write_ordered_text(rows, new_run(spark, "repair_encoding", tables_dir, out_dir), "file_id", "line_no", "line")
     return rows
 
 
 def quarantine_bad_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write lines of the wrong shape apart from the good data lines."""
     ws = workspace(spark, tables_dir)
-    bad = quarantine_rows(spark, tables_dir)
-    out = _out(spark, out_dir, "quarantine_bad_lines")
+    bad = materialize(quarantine_rows(spark, tables_dir), "quarantine_bad_lines")
+    out = new_run(spark, "quarantine_bad_lines", tables_dir, out_dir)
     delims = _file_delims(ws)
     good = (ws.lines().where("is_data").join(delims, "file_id", "left_semi")
             .join(bad.select("file_id", "line_no"), ["file_id", "line_no"], "left_anti")
@@ -507,8 +504,8 @@ def quarantine_bad_lines(spark: SparkSession, tables_dir: str, out_dir: str | No
 def classify_rows(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the row statuses of every compared request (one folder per request)."""
     rows = classify_rows_only(spark, tables_dir)
-    write_keyed_parquet(rows, _out(spark, out_dir, "classify_rows"), "request_id")
-    return rows
+    out = write_keyed_parquet(rows, new_run(spark, "classify_rows", tables_dir, out_dir), "request_id")
+    return spark.read.schema(rows.schema).parquet(out).select(rows.columns)
 
 
 def reconcile_summary(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -516,11 +513,10 @@ def reconcile_summary(spark: SparkSession, tables_dir: str, out_dir: str | None
 
     Outputs under the folder: ``statuses/`` and ``summary/`` (Parquet, one
     folder per request) and ``unmatched/`` (text, one folder per request that
-    has unmatched rows).  A rerun replaces the folders of the requests it
-    covers.
+    has unmatched rows).
     """
-    out = _out(spark, out_dir, "reconcile")
-    summary = summary_only(spark, tables_dir)
+    out = new_run(spark, "reconcile_summary", tables_dir, out_dir)
+    summary = materialize(summary_only(spark, tables_dir), "reconcile_summary")
     write_keyed_parquet(classify_rows_only(spark, tables_dir), out + "/statuses", "request_id")
     write_ordered_text(export_unmatched_rows(spark, tables_dir), out + "/unmatched", "request_id", "line_no", "content")
     write_keyed_parquet(summary, out + "/summary", "request_id")

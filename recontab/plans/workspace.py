@@ -23,18 +23,38 @@ from recontab.sources.lines import LineStore, build_line_store
 
 VARIANTS = ("plain", "numbers", "repaired")
 
+TABLES = ("extract_files", "extract_lines", "reconcile_requests", "line_checks", "field_drops")
+
 _LOCK = threading.Lock()
-_REGISTRY: dict[tuple[str, str], "Workspace"] = {}
+_REGISTRY: dict[tuple[str, str], tuple[tuple, "Workspace"]] = {}
+
+
+def _state(spark: SparkSession, tables_dir: str) -> tuple:
+    """Size, number of files and time of the last change of each table."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    state = []
+    for name in TABLES:
+        path = jvm.org.apache.hadoop.fs.Path(f"{tables_dir}/{name}.parquet")
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            content = fs.getContentSummary(path)
+            state.append((name, content.getLength(), content.getFileCount(), fs.getFileStatus(path).getModificationTime()))
+    return tuple(state)
 
 
 def workspace(spark: SparkSession, tables_dir: str) -> "Workspace":
-    """The Workspace of ``tables_dir`` in this application, created on first use."""
-    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"))
+    """The Workspace of ``tables_dir`` in this application.
+
+    It is shared as long as the tables stay as they are; once files have been
+    added, removed or replaced, the next call gets a new one.
+    """
+    tables_dir = tables_dir.rstrip("/")
+    key = (spark.sparkContext.applicationId, tables_dir)
     with _LOCK:
-        ws = _REGISTRY.get(key)
-        if ws is None:
-            ws = _REGISTRY[key] = Workspace(spark, tables_dir.rstrip("/"))
-        return ws
+        state = _state(spark, tables_dir)
+        if key not in _REGISTRY or _REGISTRY[key][0] != state:
+            _REGISTRY[key] = state, Workspace(spark, tables_dir)
+        return _REGISTRY[key][1]
 
 
 class Workspace:

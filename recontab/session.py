@@ -6,7 +6,9 @@ temporary folder, so a lost executor costs a recomputation of its tasks only.
 """
 from __future__ import annotations
 
+import hashlib
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 
 # Sides of a join with at most this many rows are broadcast; larger ones are
 # shuffled.  Rows here are narrow (ids, counts, short option values).
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_ROWS = 200_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -50,34 +52,41 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-_SIZE_CACHE: dict[tuple[str, int], bool] = {}
-
-
-def _plan_key(df: DataFrame) -> tuple[str, int]:
-    qe = df._jdf.queryExecution()
-    return (df.sparkSession.sparkContext.applicationId, int(qe.analyzed().semanticHash()))
+_SMALL: dict[tuple, bool] = {}
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
-    The rows are counted (up to ``max_rows + 1``) on the input, which is
-    small or materialised; larger inputs are returned unmarked so the planner
-    shuffles them instead.  The answer is remembered per logical plan within
-    the application (inputs are immutable tables).
+    The rows are counted, up to ``max_rows + 1``.  The answer holds for the same
+    plan over the same files only, so a table that has got new files is counted
+    again.  Larger tables are returned unmarked and the planner shuffles them.
+    """
+    plan = df._jdf.queryExecution().analyzed().semanticHash()
+    key = df.sparkSession.sparkContext.applicationId, plan, df.schema.simpleString(), max_rows, *sorted(df.inputFiles())
+    if key not in _SMALL:
+        _SMALL[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _SMALL[key] else df
+
+
+def new_run(spark: SparkSession, job: str, tables_dir: str, out_dir: str | None = None) -> str:
+    """A new folder for the output of one run of a job; folders sort by time.
+
+    Each run writes the whole result to a folder of its own, so that nothing of an
+    earlier run can be taken for part of it.  ``out_dir`` defaults to a place under the checkpoint
+    folder that belongs to the job and the tables it reads.
     """
-    key = _plan_key(df)
-    small = _SIZE_CACHE.get(key)
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        _SIZE_CACHE[key] = small
-    return F.broadcast(df) if small else df
-
-
-def output_dir(spark: SparkSession, job: str) -> str:
-    """Default output folder of a job: a stable place under the checkpoint folder,
-    so a rerun replaces what an earlier run wrote."""
-    return f"{checkpoint_root(spark)}/recontab-output/{job}"
+    if out_dir is None:
+        tables = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+        out_dir = f"{checkpoint_root(spark)}/recontab-output/{tables}/{job}"
+    return f"{out_dir.rstrip('/')}/run-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_run(spark: SparkSession, out_dir: str) -> str:
+    """The folder of the last run that wrote to ``out_dir``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(out_dir)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    return max(str(f.getPath()) for f in found if f.getPath().getName().startswith("run-"))
 
 
 def write_keyed_parquet(df: DataFrame, path: str, key: str) -> str:

@@ -3,8 +3,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from recontab.plans import jobs
+from recontab.session import latest_run
 from recontab.sources.lines import build_line_store
-from tests.tables import T0, lines_of, request, write_tables
+from tests.tables import LINES, T0, lines_of, request, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -111,10 +112,35 @@ def test_validation_and_quarantine(spark, folder):
 def test_written_outputs_read_back_in_order(spark, folder, tmp_path):
     out = str(tmp_path / "delimited")
     rows = jobs.write_delimited(spark, folder, out_dir=out)
-    back = (spark.read.option("lineSep", "\n").text(out)
+    back = (spark.read.option("lineSep", "\n").text(latest_run(spark, out))
             .select("request_id", F.col("_metadata.file_name").alias("f"),
                     F.monotonically_increasing_id().alias("i"), "value"))
     for rid in [1, 3]:
         got = [r.value for r in back.where(f"request_id = {rid}").orderBy("f", "i").collect()]
         want = [r.line for r in rows.where(f"request_id = {rid}").orderBy("line_no").collect()]
         assert got == want
+
+
+def test_results_follow_the_tables(spark, tmp_path):
+    folder = write_tables(spark, tmp_path, lines=lines_of(1, ["a", "b"]))
+    assert jobs.scan_lines(spark, folder).count() == 2
+    more = spark.createDataFrame(lines_of(2, ["c"]), LINES)
+    more.write.mode("append").parquet(f"{folder}/extract_lines.parquet")
+    assert jobs.scan_lines(spark, folder).count() == 3
+
+
+def test_a_rerun_holds_nothing_of_the_run_before(spark, tmp_path):
+    out = str(tmp_path / "unmatched")
+    lines = lines_of(1, ["a!@#1", "b!@#2"])
+    before = write_tables(spark, tmp_path, lines=lines + lines_of(2, ["a!@#1", "x!@#2"]), requests=[request(1, 1, 2)])
+    after = write_tables(spark, tmp_path, lines=lines + lines_of(2, ["a!@#1", "b!@#2"]), requests=[request(1, 1, 2)])
+    assert jobs.export_unmatched(spark, before, out_dir=out).count() == 1
+    assert not spark.read.text(latest_run(spark, out)).isEmpty()
+    assert jobs.export_unmatched(spark, after, out_dir=out).isEmpty()
+    assert spark.read.schema("value string").text(latest_run(spark, out)).isEmpty()
+
+
+def test_null_among_excluded_columns_excludes_nothing(spark, tmp_path):
+    folder = write_tables(spark, tmp_path, lines=lines_of(1, ["a!@#b!@#c"]) + lines_of(2, ["a!@#b!@#c"]),
+                          requests=[request(1, 1, 2, exclude=[None, 1])])
+    assert {tuple(r.cells) for r in jobs.exclude_columns(spark, folder).collect()} == {("a", "c")}
