@@ -48,3 +48,18 @@ def add_running_sum(df: DataFrame, keys: list[str], order: str, value: str, out:
     return (with_blk.join(broadcast_if_small(offsets), [*keys, blk])
             .withColumn(out, (F.col("_off") + running).cast("long"))
             .drop(blk, "_off"))
+
+
+def add_running_last(df: DataFrame, keys: list[str], order: str, value: str, out: str,
+                     block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Add ``out``: the last non-null ``value`` of the rows of the same ``keys`` ordered
+    before this one (NULL if there is none), using bounded blocks of ``order``."""
+    blk = "_blk"
+    with_blk = df.withColumn(blk, F.floor(F.col(order) / F.lit(block_size)).cast("long"))
+    lasts = with_blk.groupBy(*keys, blk).agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.col(order))).alias("_l"))
+    prior = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
+    carried = lasts.select(*keys, blk, F.last("_l", ignorenulls=True).over(prior).alias("_carried"))
+    in_block = Window.partitionBy(*keys, blk).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return (with_blk.join(broadcast_if_small(carried), [*keys, blk])
+            .withColumn(out, F.coalesce(F.last(value, ignorenulls=True).over(in_block), "_carried"))
+            .drop(blk, "_carried"))

@@ -2,82 +2,78 @@
 
 A file's text is its lines joined by line feeds.  A field in double quotes may
 hold commas and line feeds, and a doubled quote inside quotes is one quote.
-Records are found without reading a file in one task: a line starts a new
-record exactly when the number of quote characters on earlier lines of its
-file is even, which a running sum over line-number blocks gives.  Lines are
-then grouped per record (records are short), and each record is split into
-fields by native expressions, so the work stays in generated JVM code:
+A quote opens a quoted field only at the field's start; elsewhere outside
+quotes it is an ordinary character.
 
-* a comma separates fields when it is outside quotes, that is, when an even
-  number of quotes precedes it in the record;
-* a field that opens with a quote holds the text up to its closing quote,
-  with doubled quotes read as one, followed by any text after the closing
-  quote as it is (a lenient reading, as Python's csv module gives);
-* any other field is taken as it is.
+Records are found without reading a file in one task.  Whether a line ends
+inside quotes depends on whether it starts inside them, so both cases are worked
+out for each line on its own.  Most lines end the same way in either case; from
+the last such line on, the lines that turn the state round are counted, over
+blocks of line numbers.  A line that starts outside quotes starts a record.
+Lines are then grouped per record, and each record is split into fields by
+native expressions: a quoted field holds the text up to its closing quote, with
+doubled quotes read as one, followed by any text after the closing quote as it
+is.
 
-A file whose total quote count is odd ends inside quotes (unclosed quote):
-its rows are kept, with ok false and NULL cells, as are files with a record
-longer than the first.
+A file that ends inside quotes (an unclosed quote) keeps its rows, with ok false
+and NULL cells, as do files with a record longer than the first.  No text is
+gathered for the records of an unclosed file.
 """
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recontab.operators.numbering import add_positions, add_running_sum
-from recontab.session import broadcast_if_small
+from recontab.operators.numbering import add_positions, add_running_last, add_running_sum
+from recontab.session import broadcast_if_small, materialize
 
-# A comma with an even number of quotes after it in the record.  Possessive
-# quantifiers keep each look-ahead linear, but the split as a whole is
-# quadratic in the record's length, so it only serves records holding the
-# separator mark below.
-_FIELD_SEPARATOR = ',(?=(?:[^"]*+"[^"]*+")*+[^"]*+\\z)'
-# Stands in for commas outside quotes; records holding it are split by the
-# look-ahead instead.
-_MARK = "\u0000"
-# A quoted field: its quoted part (group 1) and what follows the closing quote
-# (group 2).  The loop runs once per doubled quote, not once per character.
-_QUOTED_FIELD = '(?s)\\A"([^"]*+(?:""[^"]*+)*+)"(.*)\\z'
-
-
-def _outside_commas_marked(record: Column) -> Column:
-    """The record with every comma outside quotes replaced by the mark.
-
-    Pieces between quote characters alternate outside, inside, outside...
-    quotes, so the commas of the even-numbered pieces are the separators.
-    """
-    pieces = F.split(record, '"', -1)
-    marked = F.transform(pieces, lambda p, i: F.when(i % 2 == 0, F.replace(p, F.lit(","), F.lit(_MARK)))
-                         .otherwise(p))
-    return F.array_join(marked, '"')
+# Inside quotes: everything up to a quote that is not doubled.  Loops run once per
+# doubled quote and never go back, so matching is linear.
+_QUOTED = '[^"]*+(?:""[^"]*+)*+'
+_FIELD = f'(?:"{_QUOTED}"[^,]*+|[^",][^,]*+|)'
+_STAYS_OPEN = f'(?:{_FIELD},)*+"{_QUOTED}\\z'
+_OPENS = f'(?s)\\A{_STAYS_OPEN}'  # a line that starts outside quotes and ends inside
+_KEEPS_OPEN = f'(?s)\\A{_QUOTED}(?:\\z|"[^,]*+,{_STAYS_OPEN})'  # one that starts and ends inside
+_QUOTED_FIELD = f'(?s)\\A"({_QUOTED})"(.*)\\z'
 
 
 def split_csv_record(record: Column) -> Column:
     """Fields of one CSV record (comma, double-quote quoting, doubled quotes), in linear time."""
     def unquote(field: Column) -> Column:
         inner = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
-        quoted = field.rlike(_QUOTED_FIELD)
-        return F.when(quoted, F.concat(inner, F.regexp_extract(field, _QUOTED_FIELD, 2))).otherwise(field)
-    fields = F.when(F.instr(record, _MARK) == 0, F.split(_outside_commas_marked(record), _MARK, -1)) \
-        .otherwise(F.split(record, _FIELD_SEPARATOR, -1))
+        return F.when(field.startswith('"'), F.concat(inner, F.regexp_extract(field, _QUOTED_FIELD, 2))).otherwise(field)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f"(?s),({_FIELD})"), F.lit(1))
     return F.transform(fields, unquote)
 
 
+def _quote_states(lines: DataFrame) -> DataFrame:
+    """Add ``inside`` and ``ends_inside``: whether each line starts and ends inside quotes."""
+    from_outside, from_inside = F.col("line").rlike(_OPENS), F.col("line").rlike(_KEEPS_OPEN)
+    both = lines.withColumn("_o", from_outside).withColumn("_i", from_inside)
+    turns = add_running_sum(both.withColumn("_turn", (F.col("_o") & ~F.col("_i")).cast("long")),
+                            ["file_id"], "line_no", "_turn", "_turns")
+    odd = F.col("_turns") % 2 == 1
+    # A line that ends one way in either case settles the state, here as it was before any turn.
+    settled = turns.withColumn("_settled", F.when(F.col("_o") == F.col("_i"), F.col("_o") != odd))
+    known = add_running_last(settled, ["file_id"], "line_no", "_settled", "_last")
+    inside = F.coalesce("_last", F.lit(False)) != odd
+    return (known.withColumn("inside", inside)
+            .withColumn("ends_inside", F.when(F.col("inside"), F.col("_i")).otherwise(F.col("_o")))
+            .drop("_o", "_i", "_turn", "_turns", "_settled", "_last"))
+
+
 def csv_records(lines: DataFrame, file_ids: DataFrame) -> DataFrame:
     """Records of the given files: file_id, pos, fields (NULL in files ending inside quotes), file_ok."""
-    src = lines.join(broadcast_if_small(file_ids), "file_id").select(
-        "file_id", "line_no", "line",
-        (F.length("line") - F.length(F.replace(F.col("line"), F.lit('"'), F.lit("")))).alias("_q"))
-    quotes = add_running_sum(src, ["file_id"], "line_no", "_q", "_before")
-    starts = quotes.withColumn("_start", (F.col("_before") % 2 == 0).cast("long"))
+    src = lines.join(broadcast_if_small(file_ids), "file_id").select("file_id", "line_no", "line")
+    states = materialize(_quote_states(src), "quote_states")
+    starts = states.withColumn("_start", (~F.col("inside")).cast("long"))
     recs = add_running_sum(starts, ["file_id"], "line_no", "_start", "rec", inclusive=True)
-    closed = src.groupBy("file_id").agg((F.sum("_q") % 2 == 0).alias("file_ok"))
+    closed = states.groupBy("file_id").agg((~F.max_by("ends_inside", "line_no")).alias("file_ok"))
     recs = recs.join(broadcast_if_small(closed), "file_id")
     grouped = recs.groupBy("file_id", "rec", "file_ok").agg(
-        F.min("line_no").alias("_first"),
         F.count(F.lit(1)).alias("_nlines"),
-        F.when(F.first("file_ok"), F.array_join(F.transform(
-            F.sort_array(F.collect_list(F.struct("line_no", "line"))), lambda x: x["line"]), "\n")).alias("text"),
+        F.array_join(F.transform(F.sort_array(F.collect_list(F.when(F.col("file_ok"), F.struct("line_no", "line")))),
+                                 lambda x: x["line"]), "\n").alias("text"),
         F.max(F.length("line")).alias("_maxlen"))
     non_empty = grouped.where(~((F.col("_nlines") == 1) & (F.col("_maxlen") == 0)))
     numbered = add_positions(non_empty, ["file_id"], "rec")

@@ -1,5 +1,8 @@
 """Quoted CSV, raw-file ingest across splits, and streaming landing order."""
+import csv
 import datetime as dt
+import io
+import random
 
 from pyspark.sql import functions as F
 
@@ -22,6 +25,25 @@ def test_quoted_csv(spark, tmp_path):
     assert {v for k, v in rows.items() if k[0] == "right"} == {(None, False)}
 
 
+def test_quoted_csv_reads_stray_quotes_as_the_csv_module_does(spark, tmp_path):
+    # Random lines of a made-up extract in which quotes stand anywhere.
+    rnd = random.Random(11)
+    files = [["".join(rnd.choices('ab",', [3, 2, 1, 2], k=rnd.randint(0, 9))) for _ in range(rnd.randint(1, 30))] for _ in range(60)]
+    lines = [row for k, texts in enumerate(files) for row in lines_of(k, texts)]
+    folder = write_tables(spark, tmp_path, lines=lines + lines_of(900, ["x"]),
+                          requests=[request(k, k, 900, delimiter=",") for k in range(len(files))])
+    got = {}
+    for r in jobs.scan_quoted_csv(spark, folder).where("side = 'left'").collect():
+        got.setdefault(r.request_id, {})[r.pos] = r.cells
+    for k, texts in enumerate(files):
+        want = [r for r in csv.reader(io.StringIO("\n".join(texts) + "\n", newline="")) if r]
+        rows = got.get(k, {})
+        assert len(rows) == len(want), texts
+        if any(c is not None for c in rows.values()):
+            width = len(want[0])
+            assert [rows[p] for p in sorted(rows)] == [r + [None] * (width - len(r)) for r in want]
+
+
 def _write_raw_files(folder, contents):
     for name, data in contents.items():
         (folder / name).write_bytes(data)
