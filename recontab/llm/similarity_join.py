@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
@@ -200,6 +200,30 @@ def _tiles(nodes: DataFrame, guests: DataFrame) -> DataFrame:
     return members.unionByName(visitors)
 
 
+def _near(least: str, most: str, other_least: str, other_most: str) -> Column:
+    """Whether sets of sizes in the two ranges can be similar enough."""
+    return ((DENOMINATOR * F.col(other_most) >= NUMERATOR * F.col(least))
+            & (DENOMINATOR * F.col(most) >= NUMERATOR * F.col(other_least)))
+
+
+def _visits(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The nodes and the other groups that share a shingle: ``node, other``.
+
+    Of two groups, the members of the one with fewer visit the other, so that a
+    group of many copies receives its neighbours and sends nobody out.
+    """
+    members = nodes.groupBy("grp").agg(F.count("*").alias("members"))
+    matrix = materialize(rows.groupBy("token", "grp").agg(F.min("n").alias("least"), F.max("n").alias("most"))
+                         .join(members, "grp"), "token-groups")
+    hosts = matrix.select("token", *(F.col(c).alias(f"other_{c}") for c in ("grp", "least", "most", "members")))
+    meetings = (matrix.join(hosts, "token")
+                .where("members < other_members or members = other_members and grp < other_grp")
+                .where(_near("least", "most", "other_least", "other_most"))
+                .select("token", "grp", "other_grp", "other_least", "other_most"))
+    return (rows.join(meetings, ["token", "grp"]).where(_near("n", "n", "other_least", "other_most"))
+            .select("node", F.col("other_grp").alias("other")).distinct())
+
+
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The component of every document under links of similarity 0.8 or more.
 
@@ -219,10 +243,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     shared = (listed.groupBy("token").agg(F.min("grp").alias("x"), F.max("grp").alias("y"))
               .where("x < y").select("token"))
     rows = materialize(listed.join(shared, "token").distinct(), "shared-shingles")
-    matrix = rows.groupBy("token", F.col("grp").alias("other")).agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    near = ((DENOMINATOR * F.col("most") >= NUMERATOR * F.col("n"))
-            & (DENOMINATOR * F.col("n") >= NUMERATOR * F.col("least")))
-    met = rows.join(matrix, "token").where((F.col("grp") > F.col("other")) & near).select("node", "other").distinct()
+    met = _visits(rows, nodes)
     maps = profiles.join(nodes.select("node", "doc"), ["node", "doc"]).select("node", "grp", "n", "bitmap")
     guests = materialize(_qualifying(
         met.join(maps.select("node", "n", "bitmap"), "node").join(_unions(maps), "other")).distinct(), "guests")
