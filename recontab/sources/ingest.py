@@ -1,23 +1,29 @@
 """Load a folder of delivered raw extract files into a numbered lines table.
 
 Each file is read with Spark's text source split on line feeds only (a
-carriage return stays part of its line) and the bytes kept exactly.  Lines are
+carriage return stays part of its line).  That source drops a byte-order mark at
+the start of a file; the file is then longer than its lines, and the mark is put
+back, since it is text in a file that turns out to be Latin-1.  Lines are
 numbered from 1 in file order however the files are split for reading: every
 split is identified by (file, byte offset of the split); lines inside a split
 are consecutive in the scan, and a split's first line number is the number of
 lines in earlier splits of the same file, taken from a small per-split count.
 
 Ingest is restartable: files whose id is already in the output table are
-skipped, and each run appends its files in one committed write.
+skipped, and each run appends its files in one committed write.  The encoding of
+each file is kept in a second table beside the lines.
 """
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recontab.session import broadcast_if_small, materialize
 from recontab.sources.lines import build_line_store
 
+LINES = "file_id long, line_no long, raw binary"
+ENCODINGS = "file_id long, encoding string, n_lines long, has_bom boolean"
 FILE_ID_PATTERN = "(?:file_id=)?([0-9]+)(?:\\.[A-Za-z0-9]+)?\\z"
 
 
@@ -30,6 +36,7 @@ def scan_raw_files(spark: SparkSession, folder: str) -> DataFrame:
     file_id = F.when(dir_id != "", dir_id).otherwise(name_id).cast("long")
     return df.select(path.alias("path"), file_id.alias("file_id"),
                      F.col("_metadata.file_block_start").alias("block_start"),
+                     F.col("_metadata.file_size").alias("file_size"),
                      F.monotonically_increasing_id().alias("_id"),
                      F.col("value").cast("binary").alias("raw"))
 
@@ -37,33 +44,64 @@ def scan_raw_files(spark: SparkSession, folder: str) -> DataFrame:
 def number_raw_lines(scanned: DataFrame) -> DataFrame:
     """Line numbers from 1 in file order, independent of the split layout."""
     splits = scanned.groupBy("path", "block_start").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
-    prior = Window.partitionBy("path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+        F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"),
+        F.sum(F.octet_length("raw") + 1).alias("_bytes"), F.max("file_size").alias("_size"))
+    file = Window.partitionBy("path")
+    prior = file.orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    # Each line counts with its line feed, which the last line may lack: 2 or 3 bytes are missing with a mark.
+    marked = F.col("_size") - F.sum("_bytes").over(file) >= 2
     offsets = splits.select("path", "block_start", "_first",
-                            F.coalesce(F.sum("_n").over(prior), F.lit(0)).alias("_offset"))
+                            F.coalesce(F.sum("_n").over(prior), F.lit(0)).alias("_offset"), marked.alias("_marked"))
     df = scanned.join(broadcast_if_small(offsets), ["path", "block_start"])
-    return df.select("file_id", (F.col("_offset") + F.col("_id") - F.col("_first") + 1).alias("line_no"), "raw")
+    line_no = F.col("_offset") + F.col("_id") - F.col("_first") + 1
+    raw = F.when(F.col("_marked") & (line_no == 1), F.concat(F.unhex(F.lit("EFBBBF")), F.col("raw"))).otherwise(F.col("raw"))
+    return df.select("file_id", line_no.alias("line_no"), raw.alias("raw"))
+
+
+def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``; empty when nothing, or only a stopped write, is there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def ingest_folder(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
     """Ingest the files of ``folder``; append them to ``out_path`` when given.
 
     Returns the decoded lines of the ingested files: file_id, line_no, line,
-    encoding.  With ``out_path`` the raw numbered lines are written there and
-    files already present are skipped, so a stopped run can simply be rerun.
+    encoding.  With ``out_path`` the raw numbered lines are written there, and
+    each file's encoding to ``<out_path>_encodings``.  Files already present are
+    skipped, so a stopped run can simply be rerun.
     """
     scanned = scan_raw_files(spark, folder)
     if out_path is not None:
-        try:
-            done = spark.read.parquet(out_path).select("file_id").distinct()
-            scanned = scanned.join(done, "file_id", "left_anti")
-        except Exception as err:  # the table does not exist yet on the first run
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                raise
+        scanned = scanned.join(read_if_written(spark, out_path, LINES).select("file_id").distinct(), "file_id", "left_anti")
     numbered = number_raw_lines(materialize(scanned, "ingest_scan"))
     if out_path is not None:
         numbered.write.mode("append").parquet(out_path)
-        numbered = spark.read.parquet(out_path)
-    raw = numbered.withColumn("loaded_at", F.lit(None).cast("timestamp"))
-    store = build_line_store(raw)
+        numbered = spark.read.schema(LINES).parquet(out_path)
+    store = build_line_store(numbered.withColumn("loaded_at", F.lit(None).cast("timestamp")))
+    if out_path is not None:
+        encodings = f"{out_path.rstrip('/')}_encodings"
+        known = read_if_written(spark, encodings, ENCODINGS).select("file_id")
+        new = store.files.select("file_id", "encoding", "n_lines", "has_bom").join(known, "file_id", "left_anti")
+        materialize(new, "ingest_encodings").write.mode("append").parquet(encodings)
     return store.decoded().select("file_id", "line_no", "line", "encoding")
+
+
+def list_folder(spark: SparkSession, folder: str, side: str) -> DataFrame:
+    """The files below a delivery folder, as rows of ``extract_files``.
+
+    Only names, sizes and times are read.  ``file_id`` is the one in the file's name
+    where ingest finds one, else a hash of the path.
+    """
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    name = F.substring_index("path", "/", -1)
+    named_id = F.regexp_extract(name, FILE_ID_PATTERN, 1)
+    return found.select(
+        F.when(name.rlike("\\A" + FILE_ID_PATTERN), named_id.cast("long")).otherwise(F.xxhash64("path")).alias("file_id"),
+        F.lit(side).alias("side"), F.regexp_extract("path", "\\A(.*)/[^/]*\\z", 1).alias("folder"), name.alias("file_name"),
+        F.col("length").alias("size_bytes"), F.col("modificationTime").alias("delivered_at"))

@@ -6,8 +6,10 @@ import random
 
 from pyspark.sql import functions as F
 
+from recontab.operators.files import extract_manifest
 from recontab.plans import jobs
-from recontab.sources.ingest import ingest_folder
+from recontab.plans.pipeline import reconcile_paths
+from recontab.sources.ingest import ingest_folder, list_folder
 from recontab.streaming import jobs as stream_jobs
 from tests.tables import lines_of, request, write_tables
 
@@ -77,6 +79,42 @@ def test_ingest_resumes_without_repeats(spark, tmp_path):
     assert sorted((r.file_id, r.line_no, r.line) for r in out.collect()) == [(21, 1, "a"), (21, 2, "b"), (22, 1, "c")]
 
 
+def test_ingest_keeps_byte_order_marks_and_records_encodings(spark, tmp_path):
+    raw = tmp_path / "raw3"
+    raw.mkdir()
+    bom = b"\xef\xbb\xbf"
+    _write_raw_files(raw, {"31.txt": bom + b"abc\nS\xe3o\n", "32.txt": bom + "São".encode(), "33.txt": b"a\n\nb"})
+    table = str(tmp_path / "marked")
+    got = {(r.file_id, r.line_no): r.line for r in ingest_folder(spark, str(raw), table).collect()}
+    assert got == {(31, 1): "ï»¿abc", (31, 2): "São", (32, 1): "São", (33, 1): "a", (33, 2): "", (33, 3): "b"}
+    for _ in range(2):
+        kept = sorted(map(tuple, spark.read.parquet(table + "_encodings").collect()))
+        assert kept == [(31, "ISO-8859-1", 2, True), (32, "UTF-8", 1, True), (33, "UTF-8", 3, False)]
+        ingest_folder(spark, str(raw), table)
+
+
+def test_ingest_after_a_stopped_first_write(spark, tmp_path):
+    raw, table = tmp_path / "raw4", tmp_path / "stopped"
+    raw.mkdir()
+    (table / "_temporary").mkdir(parents=True)
+    _write_raw_files(raw, {"41.txt": b"a\n"})
+    assert [tuple(r) for r in ingest_folder(spark, str(raw), str(table)).collect()] == [(41, 1, "a", "UTF-8")]
+
+
+def test_reconcile_two_files_and_list_their_folder(spark, tmp_path):
+    # Made-up extracts: one row has only other spaces, one is missing on the right.
+    raw = tmp_path / "delivery"
+    raw.mkdir()
+    _write_raw_files(raw, {"ORDERS_20250106_0800.txt": b"1;a;x\n2;b;x\n3;c;x\n", "Orders_20250107_0900.txt": b"2; b;y\n1;a;y\n4;d;y\n"})
+    left, right = (str(raw / n) for n in ("ORDERS_20250106_0800.txt", "Orders_20250107_0900.txt"))
+    row = reconcile_paths(spark, left, right, ";", exclude_columns=[2], out_dir=str(tmp_path / "out")).first()
+    assert (row.status, row.w1, row.n1, row.n2, row.n_found, row.n_missing) == ("compared", 2, 3, 3, 2, 1)
+    written = [p.read_text() for p in (tmp_path / "out").glob("run-*/unmatched/**/part-*")]
+    assert [t.split() for t in written if t] == [["3;c"]]
+    files = {r.table_name: r for r in extract_manifest(list_folder(spark, str(raw), "source"), "orders").collect()}
+    assert set(files) == {"ORDERS", "Orders"} and files["ORDERS"].size_bytes == 18 and not files["ORDERS"].oversize
+
+
 def _land(tmp_path, rows, order):
     """Write each chunk as one Parquet file in the landing folder, in arrival order."""
     import pyarrow as pa
