@@ -188,6 +188,13 @@ def test_split_groups_give_the_same_components(docs, monkeypatch):
     assert Counter(map(tuple, similarity_join.similar_documents(with_ids).collect())) == _components(_rows(with_ids))
 
 
+def test_members_of_the_smaller_group_visit_the_larger(spark):
+    nodes = [(k, 7) for k in range(50)] + [(100, 3), (101, 9), (102, 9)]
+    rows = spark.createDataFrame([(n, g, 10, 1) for n, g in nodes] + [(200, 8, 90, 1)], "node bigint, grp bigint, n bigint, token bigint")
+    met = similarity_join._visits(rows, rows.select("node", "grp"))
+    assert sorted(map(tuple, met.collect())) == [(100, 7), (100, 9), (101, 7), (102, 7)]  # 200 is too long for the others
+
+
 def test_benchmark_items_are_found_whatever_surrounds_them(spark, docs, empty):
     item = "Which of the seven made-up rivers flows north past the old mill at Ober-Test?"
     items = spark.createDataFrame([(1, item), (2, "too short to tell"), (3, None)], "item_id int, text string")
