@@ -4,8 +4,9 @@ A fingerprint is an invertible Bloom lookup table of a text's paragraph digests:
 each digest is added to one cell in each of three rows.  Subtracting two tables
 leaves the digests that only one text has.  Cells that hold a single digest give
 it away; taking it out of its other cells frees more, until all are found.  Where
-too many differ for the table, a larger one is tried; where that is too small as
-well, the cells' counts still estimate how many differ.
+too many differ for the table, it is doubled: one more bit of a digest tells which
+half it goes to.  Halves that still hold too many are doubled again, until every
+digest that only one text has is found.
 
 Everything here is a DataFrame expression.
 """
@@ -17,9 +18,10 @@ from pyspark.sql import functions as F
 from ..session import materialize
 
 ROWS = 3
-CELLS = 16  # in each row of a fingerprint; a power of two
-LARGER = 64  # in each row of the table tried next
-ROUNDS = 8
+CELLS = 16  # in each row of a table; the square of QUARTER
+QUARTER = 4
+ROOM = 24  # differing digests that a table mostly gives back
+ROUNDS = 16
 # Paragraphs are lines and sentences; long ones are cut.
 _PARAGRAPH = r"[^\n.!?]{1,60}[\n.!?]*|[\n.!?]+"
 
@@ -29,41 +31,86 @@ def digests(text: Column) -> Column:
     return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(_PARAGRAPH), F.lit(0)), lambda p: F.xxhash64(p)))
 
 
-def sketch(digests_col: str, cells: int = CELLS) -> Column:
-    """The table of an array of digests: number, XOR and XOR of the checks of each cell.
+def _row(digests: str, shift: int) -> str:
+    """SQL: a row of cells by the four bits of each digest from ``shift`` on.
 
-    Each row of cells takes other bits of the digests.
+    Digests are dealt by two bits and then by two more, which looks at each 8 times
+    instead of 16.
     """
-    return F.concat(*[F.expr(f"""transform(sequence(0L, {cells - 1}L), i -> aggregate(
-        filter({digests_col}, h -> (shiftrightunsigned(h, {16 * row}) & {cells - 1}L) = i),
-        named_struct('n', 0, 'sum', 0L, 'checks', 0L),
-        (c, h) -> named_struct('n', c.n + 1, 'sum', c.sum ^ h, 'checks', c.checks ^ xxhash64(h))))""") for row in range(ROWS)])
+    def dealt(array: str, by: int, to: str) -> str:
+        return f"filter({array}, h -> (shiftrightunsigned(h, {by}) & {QUARTER - 1}L) = {to})"
+    return f"""flatten(transform(sequence(0L, {QUARTER - 1}L), i -> aggregate(
+        array({dealt(digests, shift + 2, "i")}), cast(array() as array<struct<n: int, sum: bigint, checks: bigint>>),
+        (none, part) -> transform(sequence(0L, {QUARTER - 1}L), j -> aggregate(
+            {dealt("part", shift, "j")}, named_struct('n', 0, 'sum', 0L, 'checks', 0L),
+            (c, h) -> named_struct('n', c.n + 1, 'sum', c.sum ^ h, 'checks', c.checks ^ xxhash64(h)))))))"""
 
 
-def subtract(a: str, b: str) -> Column:
-    """The table of what two tables do not share."""
-    return F.expr(f"""zip_with({a}, {b}, (x, y) -> named_struct(
-        'n', x.n - y.n, 'sum', x.sum ^ y.sum, 'checks', x.checks ^ y.checks))""")
+def _sketch(digests: str) -> str:
+    return f"concat({', '.join(_row(digests, 16 * row) for row in range(ROWS))})"
 
 
-def peel(difference: str, cells: int = CELLS) -> Column:
-    """Take out single digests, round by round: ``cells`` left and ``found`` digests."""
-    return F.expr(f"""aggregate(sequence(1, {ROUNDS}),
-        named_struct('cells', {difference}, 'found', cast(array() as array<bigint>)),
-        (s, k) -> aggregate(
+def _subtract(a: str, b: str) -> str:
+    return f"""zip_with({a}, {b}, (x, y) -> named_struct(
+        'n', x.n - y.n, 'sum', x.sum ^ y.sum, 'checks', x.checks ^ y.checks))"""
+
+
+def _peel(difference: str) -> str:
+    return f"""aggregate(sequence(1, {ROUNDS}),
+        named_struct('cells', {difference}, 'found', cast(array() as array<bigint>), 'more', true),
+        (s, k) -> if(not s.more, s, aggregate(
             array(array_distinct(transform(filter(s.cells, c -> abs(c.n) = 1 and c.checks = xxhash64(c.sum)),
                                            c -> named_struct('n', c.n, 'sum', c.sum)))),
-            s, (t, single) -> if(size(single) = 0, t, named_struct(
+            s, (t, single) -> if(size(single) = 0, named_struct('cells', t.cells, 'found', t.found, 'more', false), named_struct(
                 'cells', transform(t.cells, (c, i) -> aggregate(
-                    filter(single, p -> (shiftrightunsigned(p.sum, 16 * cast(i div {cells} as int)) & {cells - 1}) = i % {cells}), c,
+                    filter(single, p -> (shiftrightunsigned(p.sum, 16 * cast(i div {CELLS} as int)) & {CELLS - 1}) = i % {CELLS}), c,
                     (x, p) -> named_struct('n', x.n - p.n, 'sum', x.sum ^ p.sum, 'checks', x.checks ^ xxhash64(p.sum)))),
-                'found', concat(t.found, transform(single, p -> p.sum))))))""")
+                'found', concat(t.found, transform(single, p -> p.sum)), 'more', true)))))"""
 
 
 def _is_empty(cells: str) -> str:
     return f"forall({cells}, c -> c.n = 0 and c.sum = 0 and c.checks = 0)"
 
 
+def sketch(digests_col: str) -> Column:
+    """The table of an array of digests: number, XOR and XOR of the checks of each cell.
+
+    Each row of cells takes other bits of the digests.
+    """
+    return F.expr(_sketch(digests_col))
+
+
+def subtract(a: str, b: str) -> Column:
+    """The table of what two tables do not share."""
+    return F.expr(_subtract(a, b))
+
+
+def peel(difference: str) -> Column:
+    """Take out single digests, round by round: ``cells`` left and ``found`` digests."""
+    return F.expr(_peel(difference))
+
+
+def recover(a: str, b: str, room: int = ROOM) -> Column:
+    """All digests that only one of two arrays has, from tables that are doubled until they peel.
+
+    Tables for more than ``room`` digests of both arrays together are doubled untried.
+    The last bit tells any two digests apart, so nothing stays unfound.
+    """
+    half = "filter(x.{0}, h -> (shiftrightunsigned(h, 63 - bit) & 1L) = side)"
+    return F.expr(f"""aggregate(sequence(0, 64),
+        named_struct('open', array(named_struct('a', {a}, 'b', {b})), 'found', cast(array() as array<bigint>)),
+        (state, bit) -> if(size(state.open) = 0, state, aggregate(
+            array(transform(state.open, o -> named_struct('a', o.a, 'b', o.b, 'peeled', if(
+                size(o.a) + size(o.b) > {room}, null, {_peel(_subtract(_sketch("o.a"), _sketch("o.b")))})))),
+            state, (last, tried) -> named_struct(
+                'open', flatten(transform(
+                    filter(tried, x -> x.peeled is null or not {_is_empty("x.peeled.cells")}),
+                    x -> transform(array(0L, 1L), side -> named_struct('a', {half.format("a")}, 'b', {half.format("b")})))),
+                'found', concat(last.found, flatten(transform(
+                    filter(tried, x -> x.peeled is not null and {_is_empty("x.peeled.cells")}), x -> x.peeled.found)))))),
+        state -> state.found)""")
+
+
 def _estimate(difference: str) -> str:
     """SQL: how many digests differ, from the squares of the cells' counts."""
     return f"aggregate({difference}, 0D, (x, c) -> x + c.n * c.n) / {ROWS}"
@@ -116,10 +163,9 @@ def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """Fingerprint every text, and the text with its last quarter taken from the next document.
 
     Returns id, ``n_chars``, ``edited_sha256``, ``fingerprint``, ``edited_fingerprint``,
-    ``near_edited`` and ``near_next`` (likeness of the text's fingerprint to the
-    edited text's and to the next document's) and ``n_recovered``: how many differing
-    paragraph digests the edit's fingerprints gave back, null if too many differ.  A
-    null text counts as empty; two empty texts are alike.  Rows with equal ids follow
+    ``near_edited`` and ``near_next`` (likeness of the text's paragraphs to the edited
+    text's and to the next document's, from the digests recovered) and ``n_recovered``:
+    how many paragraph digests the edit changed.  A null text counts as empty; two empty texts are alike.  Rows with equal ids follow
     each other in the order of a hash of their texts.  Other columns are ignored.
     """
     order = preceding(docs, id_col, text_col)
@@ -127,28 +173,23 @@ def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     # Copies are compared as a range: as a join key they would have the texts shuffled once more.
     placed = texts.join(order.withColumnRenamed("key", "of"), (F.col("key") == F.col("of"))
                         & (F.col("copy") <= F.col("place")) & (F.col("copy") >= F.col("place"))).drop("of", "copy")
-    given = (placed.select(F.col("before.key").alias("to"), F.col("before.copy").alias("copy"), digests(F.col("text")).alias("own"),
-                           F.expr("left(text, cast(before.n div 4 as int))").alias("gift"))
-             .select("to", "copy", "gift", sketch("own").alias("other"), F.size("own").alias("other_size")))
+    given = (placed.select(F.col("before.key").alias("to"), F.col("before.copy").alias("copy"), digests(F.col("text")).alias("other"),
+                           F.expr("left(text, cast(before.n div 4 as int))").alias("gift")))
+
     edited = (placed.join(given, (F.col("key") == F.col("to"))
                           & (F.col("copy") <= F.col("place")) & (F.col("copy") >= F.col("place")))
               .withColumn("edited", F.concat(F.expr("left(text, cast(n - n div 4 as int))"), "gift"))
-              .select("doc", "n", "other", "other_size", F.sha2(F.encode("edited", "UTF-8"), 256).alias("edited_sha256"),
+              .select("doc", "n", "other", F.sha2(F.encode("edited", "UTF-8"), 256).alias("edited_sha256"),
                       digests(F.col("text")).alias("mine"), digests(F.col("edited")).alias("theirs")))
     small = (edited.withColumn("a", sketch("mine")).withColumn("b", sketch("theirs"))
-             .withColumn("difference", subtract("a", "b")).withColumn("peeled", peel("difference"))
-             .withColumn("apart", subtract("a", "other")).withColumn("parted", peel("apart")))
-    sizes = F.size("mine"), F.size("theirs")
-    fits = F.expr(_is_empty("peeled.cells"))
-    again = (small.withColumn("fits", fits)
-             .withColumn("larger", F.when(~F.col("fits"), F.array(sketch("mine", LARGER), sketch("theirs", LARGER))))
-             .withColumn("wide", F.when(~F.col("fits"), subtract("larger[0]", "larger[1]")))
-             .withColumn("second", F.when(~F.col("fits"), peel("wide", LARGER))))
-    recovered = (F.when(F.col("fits"), F.size("peeled.found"))
-                 .when(F.expr(_is_empty("second.cells")), F.size("second.found")))
-    differing = F.when(F.expr(_is_empty("parted.cells")), F.size("parted.found")).otherwise(F.expr(_estimate("apart")))
-    return again.select(
+             .withColumn("peeled", peel(_subtract("a", "b"))))
+    # An edit keeps about three quarters of the digests.
+    found = (small.withColumn("changed", F.when(F.expr(_is_empty("peeled.cells")), F.size("peeled.found"))
+                              .otherwise(F.size(recover("mine", "theirs", 4 * ROOM))))
+             .withColumn("next", F.expr(_subtract("a", _sketch("other")))).withColumn("parted", peel("next"))
+             .withColumn("apart", F.when(F.expr(_is_empty("parted.cells")), F.size("parted.found")).otherwise(F.expr(_estimate("next")))))
+    return found.select(
         F.col("doc").alias(id_col), F.col("n").cast("bigint").alias("n_chars"), "edited_sha256",
         as_text("a").alias("fingerprint"), as_text("b").alias("edited_fingerprint"),
-        likeness(F.coalesce(recovered, F.expr(_estimate("wide"))), *sizes).alias("near_edited"),
-        likeness(differing, sizes[0], F.col("other_size")).alias("near_next"), recovered.alias("n_recovered"))
+        likeness(F.col("changed"), F.size("mine"), F.size("theirs")).alias("near_edited"),
+        likeness(F.col("apart"), F.size("mine"), F.size("other")).alias("near_next"), F.col("changed").alias("n_recovered"))

@@ -273,3 +273,20 @@ def test_fingerprints_give_back_what_differs(spark, docs, empty):
              .withColumn("s", fingerprints.sketch("x")).withColumn("t", fingerprints.sketch("y"))
              .withColumn("d", fingerprints.subtract("s", "t")).withColumn("p", fingerprints.peel("d")).first())
     assert set(found["p"]["found"]) == set(found["x"]) ^ set(found["y"])
+
+
+def test_fingerprints_give_back_every_difference_of_long_texts(spark):
+    def numbered(numbers):
+        return "".join(f"Item {k}.\n" for k in numbers)
+
+    texts = [numbered(range(600)), numbered(range(600, 640)), numbered(range(600, 680)), numbered(range(700, 1900))]
+    sets = [set(t.splitlines()) for t in texts]
+    got = fingerprints.fingerprint_edits(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    for r in got:
+        text, after = texts[r["doc_id"]], texts[(r["doc_id"] + 1) % 4]
+        part = len(text) // 4
+        edited = set((text[:len(text) - part] + after[:part]).splitlines())
+        own = sets[r["doc_id"]]
+        assert r["n_recovered"] == len(own ^ edited)
+        assert r["near_edited"] == pytest.approx(len(own & edited) / len(own | edited))
+    assert len(got) == 4
