@@ -31,23 +31,24 @@ def digests(text: Column) -> Column:
     return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(_PARAGRAPH), F.lit(0)), lambda p: F.xxhash64(p)))
 
 
-def _row(digests: str, shift: int) -> str:
+def _row(digests: str, shift: int, digest: str, number: str) -> str:
     """SQL: a row of cells by the four bits of each digest from ``shift`` on.
 
     Digests are dealt by two bits and then by two more, which looks at each 8 times
     instead of 16.
     """
     def dealt(array: str, by: int, to: str) -> str:
-        return f"filter({array}, h -> (shiftrightunsigned(h, {by}) & {QUARTER - 1}L) = {to})"
+        return f"filter({array}, h -> (shiftrightunsigned({digest}, {by}) & {QUARTER - 1}L) = {to})"
     return f"""flatten(transform(sequence(0L, {QUARTER - 1}L), i -> aggregate(
         array({dealt(digests, shift + 2, "i")}), cast(array() as array<struct<n: int, sum: bigint, checks: bigint>>),
         (none, part) -> transform(sequence(0L, {QUARTER - 1}L), j -> aggregate(
             {dealt("part", shift, "j")}, named_struct('n', 0, 'sum', 0L, 'checks', 0L),
-            (c, h) -> named_struct('n', c.n + 1, 'sum', c.sum ^ h, 'checks', c.checks ^ xxhash64(h)))))))"""
+            (c, h) -> named_struct('n', c.n + {number}, 'sum', c.sum ^ {digest}, 'checks', c.checks ^ xxhash64({digest})))))))"""
 
 
-def _sketch(digests: str) -> str:
-    return f"concat({', '.join(_row(digests, 16 * row) for row in range(ROWS))})"
+def _sketch(digests: str, digest: str = "h", number: str = "1") -> str:
+    """SQL: the table of an array whose items ``h`` have this digest and count as this number."""
+    return f"concat({', '.join(_row(digests, 16 * row, digest, number) for row in range(ROWS))})"
 
 
 def _subtract(a: str, b: str) -> str:
@@ -62,9 +63,7 @@ def _peel(difference: str) -> str:
             array(array_distinct(transform(filter(s.cells, c -> abs(c.n) = 1 and c.checks = xxhash64(c.sum)),
                                            c -> named_struct('n', c.n, 'sum', c.sum)))),
             s, (t, single) -> if(size(single) = 0, named_struct('cells', t.cells, 'found', t.found, 'more', false), named_struct(
-                'cells', transform(t.cells, (c, i) -> aggregate(
-                    filter(single, p -> (shiftrightunsigned(p.sum, 16 * cast(i div {CELLS} as int)) & {CELLS - 1}) = i % {CELLS}), c,
-                    (x, p) -> named_struct('n', x.n - p.n, 'sum', x.sum ^ p.sum, 'checks', x.checks ^ xxhash64(p.sum)))),
+                'cells', {_subtract("t.cells", _sketch("single", "h.sum", "h.n"))},
                 'found', concat(t.found, transform(single, p -> p.sum)), 'more', true)))))"""
 
 
@@ -111,11 +110,6 @@ def recover(a: str, b: str, room: int = ROOM) -> Column:
         state -> state.found)""")
 
 
-def _estimate(difference: str) -> str:
-    """SQL: how many digests differ, from the squares of the cells' counts."""
-    return f"aggregate({difference}, 0D, (x, c) -> x + c.n * c.n) / {ROWS}"
-
-
 def likeness(differing: Column, size_a: Column, size_b: Column) -> Column:
     """Jaccard similarity of two sets of these sizes of which so many digests are in one only."""
     total = size_a + size_b
@@ -128,16 +122,19 @@ def as_text(cells: str) -> Column:
 
 
 def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """The rows with a key of id and text, and the number of each copy of a repeated row."""
-    keyed = docs.select(F.xxhash64(id_col, text_col).alias("key"), F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
+    """The texts with a key of id and text, and the number of each copy of a repeated row.
+
+    Ids are left out: both uses of the texts then need the same columns and share one shuffle.
+    """
+    keyed = docs.select(F.xxhash64(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
     return keyed.withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("key")))
 
 
 def preceding(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """For each row, the row before it by ascending id.
 
-    Returns ``key`` and ``place`` to find it by, its length ``n``, and the same three
-    of the row ``before``.
+    Returns ``key`` and ``place`` to find it by, its length ``n``, the same three of
+    the row ``before``, and its id as ``doc``.
 
     Rows are ordered within ranges of ids; only the ends of the ranges, a row for
     each, are put in order together.  The last row comes before the first.
@@ -149,13 +146,13 @@ def preceding(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                         .withColumn("copy", F.row_number().over(Window.partitionBy("part", "key").orderBy("row"))),
                         "document-ranges")
     inside = Window.partitionBy("part").orderBy(F.col("doc").asc_nulls_first(), "row")
-    near = dealt.select("key", "copy", "n", "part", F.struct(*[F.lag(c).over(inside).alias(c) for c in ("key", "copy", "n")]).alias("last"))
+    near = dealt.select("key", "doc", "copy", "n", "part", F.struct(*[F.lag(c).over(inside).alias(c) for c in ("key", "copy", "n")]).alias("last"))
     over = Window.orderBy("part")
     ends = dealt.groupBy("part").agg(F.max_by(F.struct("key", "copy", "n"), F.struct("doc", "row")).alias("end"))
     everywhere = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ends = ends.select("part", F.coalesce(F.lag("end").over(over), F.last("end").over(everywhere)).alias("end_before"))
     return near.join(ends, "part").select(
-        "key", F.col("copy").alias("place"), "n",
+        "key", "doc", F.col("copy").alias("place"), "n",
         F.when(F.col("last.key").isNull(), F.col("end_before")).otherwise(F.col("last")).alias("before"))
 
 
@@ -183,11 +180,10 @@ def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                       digests(F.col("text")).alias("mine"), digests(F.col("edited")).alias("theirs")))
     small = (edited.withColumn("a", sketch("mine")).withColumn("b", sketch("theirs"))
              .withColumn("peeled", peel(_subtract("a", "b"))))
-    # An edit keeps about three quarters of the digests.
+    # An edit keeps about three quarters of the digests; the next document may share none.
     found = (small.withColumn("changed", F.when(F.expr(_is_empty("peeled.cells")), F.size("peeled.found"))
                               .otherwise(F.size(recover("mine", "theirs", 4 * ROOM))))
-             .withColumn("next", F.expr(_subtract("a", _sketch("other")))).withColumn("parted", peel("next"))
-             .withColumn("apart", F.when(F.expr(_is_empty("parted.cells")), F.size("parted.found")).otherwise(F.expr(_estimate("next")))))
+             .withColumn("apart", F.size(recover("mine", "other"))))
     return found.select(
         F.col("doc").alias(id_col), F.col("n").cast("bigint").alias("n_chars"), "edited_sha256",
         as_text("a").alias("fingerprint"), as_text("b").alias("edited_fingerprint"),

@@ -286,7 +286,8 @@ def test_fingerprints_give_back_every_difference_of_long_texts(spark):
         text, after = texts[r["doc_id"]], texts[(r["doc_id"] + 1) % 4]
         part = len(text) // 4
         edited = set((text[:len(text) - part] + after[:part]).splitlines())
-        own = sets[r["doc_id"]]
+        own, following = sets[r["doc_id"]], sets[(r["doc_id"] + 1) % 4]
         assert r["n_recovered"] == len(own ^ edited)
         assert r["near_edited"] == pytest.approx(len(own & edited) / len(own | edited))
+        assert r["near_next"] == pytest.approx(len(own & following) / len(own | following))
     assert len(got) == 4
