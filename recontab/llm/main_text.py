@@ -3,15 +3,17 @@
 Every text node has a path of tags from the root.  Over a page, each path gets
 the length of its text and its punctuation marks per element; both are smoothed
 over neighbouring elements in page order and multiplied.  Paths above a threshold
-hold prose; the elements that hold them are the content, and other blocks in them
-(headings, short paragraphs, lists) belong to it.  Elements that are no prose by
-their name or role (menus, forms, scripts, comments and so on) never count.
+hold prose; the article around them, or else what they have in common, is the
+content, and all other blocks in it (headings, short paragraphs, lists, captions)
+belong to it, as does a main heading before it.  Elements that are no prose by their
+name or role (menus, forms, scripts, comments and so on) never count.
 """
 from __future__ import annotations
 
 import html
 import re
 from collections import defaultdict
+from itertools import takewhile
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -26,31 +28,54 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
     "strong sub sup time tt u var".split())
 _NOT_PROSE = frozenset(
-    "nav header footer aside form button menu dialog fieldset figure head input option object audio video canvas".split())
-_ROLE = re.compile(
-    r"""(?:^|[\s"'=_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|comments?|disqus|respond|repl(?:y|ies)|cookies?|consent|"""
-    r"""gdpr|notice|popup|modal|newsletter|subscribe|sidebar|side|related|recommend\w*|share|sharing|social|menu|nav\w*|"""
-    r"""breadcrumbs?|footer|header|masthead|pagination|pager|toolbar|widget|login|signup|search|complementary|"""
-    r"""contentinfo|navigation)(?=$|[\s"'_-])""", re.I)
+    "nav header footer aside form button menu dialog fieldset head input option object audio video canvas".split())
+# What a class, id or role says of an element: all parts of the name must be of these
+# two kinds or tell a place, so that "has-sidebar" is no sidebar.
+_EXTRA = (r"ads?|advert[^\W_]*|sponsor[^\W_]*|promo[^\W_]*|comments?|disqus|respond|repl(?:y|ies)|cookies?|consent|gdpr|notice|popup|modal|"
+          r"newsletter|subscribe|related|recommend[^\W_]*|login|signup")
+_LAYOUT = (r"banner|sidebar|side|share|sharing|social|menu|nav[^\W_]*|breadcrumbs?|footer|header|masthead|pagination|pager|toolbar|"
+           r"widget|search|complementary|contentinfo")
+_PLACE = (r"\d+|site|page|main|global|post|posts|article|articles|entry|story|left|right|top|bottom|upper|lower|primary|secondary|"
+          r"bar|box|block|area|section|list|links?|items?|icons?|buttons?|form|thread|container|wrapper|wrap|inner|outer|slot|unit|"
+          r"text|title|info|body|law|policy|message|overlay|column|col|panel|google|user")
+_ROLE = re.compile(rf"(?=(?:.*[_-])?(?:(?P<extra>{_EXTRA})|{_LAYOUT})(?:[_-]|$))(?:(?:{_EXTRA}|{_LAYOUT}|{_PLACE})(?:[_-]+|$))+$", re.I)
+_TITLE = re.compile(r"(?:post|article|entry|story)[_-]+header$", re.I)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _ENDS_P = frozenset(
     "address article blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre "
     "section table ul".split())
 _SPACE = re.compile(r"\s+")
+_ARTICLE = re.compile(r".*?/(?:article|main)(?=/|$)")
 
 
 class _Element:
-    __slots__ = ("tag", "path", "prose", "parent")
+    __slots__ = ("tag", "path", "prose", "parent", "role", "roles")
 
-    def __init__(self, tag: str, parent: "_Element | None", prose: bool) -> None:
-        self.tag, self.parent = tag, parent
+    def __init__(self, tag: str, parent: "_Element | None", role: str = "") -> None:
+        self.tag, self.parent, self.role = tag, parent, role
         self.path = f"{parent.path}/{tag}" if parent else tag
-        self.prose = prose and (parent is None or parent.prose)
+        # The header of an article has its title.
+        named = tag in _NOT_PROSE and not (tag == "header" and _article(self.path))
+        self.prose = parent is None or parent.prose and not named
+        self.roles: tuple[_Element, ...] = (*(parent.roles if parent else ()), *([self] if role else ()))
+
+
+def _article(path: str) -> str:
+    """The path of the outermost article around a path, if any."""
+    found = _ARTICLE.match(path)
+    return found[0] if found else ""
+
+
+def _role(attributes: str) -> str:
+    """``extra`` for what is added to an article, ``layout`` for parts of the site, or nothing."""
+    names = [n for value in _NAMED.findall(attributes) for n in value.strip("\"'").split()]
+    found = [m for m in map(_ROLE.match, names) if m and not _TITLE.match(m[0])]
+    return "extra" if any(m["extra"] for m in found) else "layout" if found else ""
 
 
 def _blocks(page: str) -> list[tuple[_Element, str, int]]:
     """Blocks of text in page order: innermost block element, text, characters in links."""
-    root = _Element("", None, True)
+    root = _Element("", None)
     stack, blocks, parts = [root], [], []
     links = at = 0
 
@@ -100,8 +125,7 @@ def _blocks(page: str) -> list[tuple[_Element, str, int]]:
                     pop_to("p", frozenset(("table", "td", "article", "body", "button")))
                 elif tag in ("li", "dt", "dd", "tr", "td", "th", "option"):
                     pop_to(tag, frozenset(("ul", "ol", "dl", "table")))
-            role = any(_ROLE.search(x) for x in _NAMED.findall(m[4])) if m[4] else False
-            stack.append(_Element(tag, stack[-1], tag not in _NOT_PROSE and (tag in ("html", "body") or not role)))
+            stack.append(_Element(tag, stack[-1], _role(m[4]) if m[4] and tag not in ("html", "body") else ""))
     if at < len(page):
         parts.append(html.unescape(page[at:]))
     close_block()
@@ -112,9 +136,37 @@ def _marks(text: str) -> int:
     return sum(map(text.count, ".,;:!?。、，؟।"))
 
 
+def _prose(blocks: list[tuple[_Element, str, int]]) -> list[tuple[_Element, str, int]]:
+    """The blocks in no element that is something else by its name or role.
+
+    A role does not count where the element has most of the page's prose, unless
+    that is an addition such as comments, without the main heading.
+    """
+    blocks = [b for b in blocks if b[0].prose]
+    held, titled = defaultdict(int), set()
+    for element, text, links in blocks:
+        for e in element.roles:
+            held[e] += max(0, len(text) - links)
+            if element.tag == "h1":
+                titled.add(e)
+    most = sum(max(0, len(text) - links) for _, text, links in blocks) / 2
+    out = {e for e, n in held.items() if n <= most or e.role == "extra" and e not in titled}
+    return [b for b in blocks if out.isdisjoint(b[0].roles)]
+
+
+def _within(path: str, holders: set[str]) -> bool:
+    return any(path == h or path.startswith(h + "/") for h in holders)
+
+
+def _common(paths: list[str]) -> str:
+    """The path that all of these paths begin with."""
+    steps = zip(*(p.split("/") for p in paths))
+    return "/".join(s[0] for s in takewhile(lambda s: len(set(s)) == 1, steps))
+
+
 def main_text(page: str | None) -> str:
     """The blocks of a page that hold its article, joined by line feeds."""
-    blocks = [b for b in _blocks(page or "") if b[0].prose]
+    blocks = _prose(_blocks(page or ""))
     if not blocks:
         return ""
     length, marks, nodes = defaultdict(int), defaultdict(int), defaultdict(int)
@@ -131,10 +183,21 @@ def main_text(page: str | None) -> str:
         of_path[element.path] = max(score, of_path.get(element.path, 0.0))
     scores = np.array(list(of_path.values()))
     threshold = min(scores.std(), scores.max())
-    holders = {p.rpartition("/")[0] for p, s in of_path.items() if s >= threshold and length[p]}
-    chosen = [text for element, text, links in blocks
-              if links < len(text) and any(element.path == h or element.path.startswith(h + "/") for h in holders)]
-    return "\n".join(chosen)
+    telling = [p for p, s in of_path.items() if s >= threshold and length[p]]
+    parents = {p.rpartition("/")[0] for p in telling}
+    content = parents | {_article(p) for p in telling if _article(p)}
+    apart = [p for p in parents if not _article(p)]
+    wide = content | ({_common(apart)} if apart else set())
+    # Lists of links belong to an article, but not to a page as a whole.
+    content -= {"", "/html", "/html/body", "/body"}
+    chosen = [_within(e.path, wide if links < len(text) else content) for e, text, links in blocks]
+    # A main heading before the content belongs to it, with what stands between.
+    first = chosen.index(True) if any(chosen) else 0
+    headings = [k for k, (e, _, _) in enumerate(blocks) if e.tag == "h1"]
+    if headings and headings[0] < first and not any(chosen[k] for k in headings):
+        start = max(k for k in headings if k < first)
+        chosen[start:first] = [links < len(text) for _, text, links in blocks[start:first]]
+    return "\n".join(text for (_, text, _), keep in zip(blocks, chosen) if keep)
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",

@@ -291,3 +291,21 @@ def test_fingerprints_give_back_every_difference_of_long_texts(spark):
         assert r["near_edited"] == pytest.approx(len(own & edited) / len(own | edited))
         assert r["near_next"] == pytest.approx(len(own & following) / len(own | following))
     assert len(got) == 4
+
+
+PROSE = "<p>It was, they said, a long day. It rained, and so on, and on.</p><p>Then, at last, it stopped; all went home.</p>"
+PROSE_TEXT = "It was, they said, a long day. It rained, and so on, and on.\nThen, at last, it stopped; all went home."
+
+
+@pytest.mark.parametrize("page, want", [
+    (f"<article><h1>Rain</h1><p>In short</p><div>{PROSE}</div></article>", f"Rain\nIn short\n{PROSE_TEXT}"),
+    (f"<article><header><h1>Rain</h1></header><div>{PROSE}</div></article>", f"Rain\n{PROSE_TEXT}"),
+    (f"<body><div><h1>Rain</h1><div>{PROSE}</div></div></body>", f"Rain\n{PROSE_TEXT}"),
+    (f"<body><div class='content has-sidebar'>{PROSE}</div><div class='sidebar'><p>Ask us, now.</p></div></body>", PROSE_TEXT),
+    (f"<body><div class='social'>{PROSE}</div><div class='site-footer'>By us, here.</div></body>", PROSE_TEXT),
+    (f"<article>{PROSE}<figure><img src='a'><figcaption>A wet street</figcaption></figure><ul><li><a href='b'>Maps</a></li></ul></article>",
+     f"{PROSE_TEXT}\nA wet street\nMaps"),
+    (f"<body><ul><li><a href='b'>Home</a></li></ul>{PROSE}<div class='comment-list'>{PROSE * 3}</div></body>", PROSE_TEXT),
+])
+def test_main_text_keeps_the_whole_article(page, want):
+    assert main_text.main_text(page) == want
