@@ -10,7 +10,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import backoff_lm, byte_bpe, decontamination, fingerprints, language_id, main_text, similarity_join, token_counts, token_files, url_filter
+from . import (
+    backoff_lm,
+    byte_bpe,
+    decontamination,
+    fill_in_middle,
+    fingerprints,
+    language_id,
+    main_text,
+    similarity_join,
+    token_counts,
+    token_files,
+    url_filter,
+)
 
 URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
 
@@ -101,3 +113,11 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def edit_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How fingerprints tell an edited document from the document after it."""
     return fingerprints.fingerprint_edits(_table(spark, tables_dir, "documents"))
+
+
+def fill_in_middle_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document rearranged for filling in its middle, and the text restored from that, as digests."""
+    got = fill_in_middle.fill_in_middle(_table(spark, tables_dir, "documents"))
+    back = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return got.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                      F.sha2("output", 256).alias("output_sha256"), F.sha2(back, 256).alias("restored_sha256"))
