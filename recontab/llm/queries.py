@@ -18,6 +18,7 @@ from . import (
     fingerprints,
     language_id,
     main_text,
+    quality_rules,
     similarity_join,
     token_counts,
     token_files,
@@ -121,3 +122,10 @@ def fill_in_middle_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     back = fill_in_middle.restored(F.col("output"), F.col("form"))
     return got.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
                       F.sha2("output", 256).alias("output_sha256"), F.sha2(back, 256).alias("restored_sha256"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents pass the quality rules, and the counts they are judged by."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return quality_rules.judge(docs).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                                            "base_failed", "kept", "n_stop_words", "n_lines", "n_cut_lines", "failed")
