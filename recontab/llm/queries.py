@@ -17,6 +17,7 @@ from . import (
     fill_in_middle,
     fingerprints,
     language_id,
+    lexical_search,
     main_text,
     quality_rules,
     similarity_join,
@@ -129,3 +130,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return quality_rules.judge(docs).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                                             "base_failed", "kept", "n_stop_words", "n_lines", "n_cut_lines", "failed")
+
+
+def documents_for_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifty documents closest to each benchmark item by the terms they share."""
+    return lexical_search.search(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
