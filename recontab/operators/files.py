@@ -54,20 +54,21 @@ def extract_manifest(files: DataFrame, prefix: str = "", max_mb: float = 500) ->
 
 
 def _name_prefixes(files: DataFrame) -> DataFrame:
-    """Every prefix (empty included) of each lower-cased file name."""
+    """Every prefix of each lower-cased file name."""
     low = F.lower("file_name")
-    return files.select("file_id", "side", F.explode(F.sequence(F.lit(0), F.length(low))).alias("_len"), low.alias("_low")) \
+    return files.where(F.length(low) > 0).select("file_id", "side", F.explode(F.sequence(F.lit(1), F.length(low))).alias("_len"), low.alias("_low")) \
         .select("file_id", "side", F.substring(F.col("_low"), F.lit(1), F.col("_len")).alias("_prefix"))
 
 
 def pair_extracts(requests: DataFrame, files: DataFrame) -> DataFrame:
     """For each request, exactly one non-empty source and target file named by its prefix.
 
+    White space around a prefix and case do not matter; an empty prefix names no file.
     The prefix match is an equi-join on exploded name prefixes (names are
     short), so no request is compared with every file.
     """
     cand = _name_prefixes(files.where(F.col("size_bytes") > 0))
-    req = requests.select("request_id", F.lower("table_prefix").alias("_prefix"))
+    req = requests.select("request_id", F.lower(strip_ws(F.col("table_prefix"))).alias("_prefix"))
     hits = req.join(cand, "_prefix").groupBy("request_id", "side").agg(
         F.count(F.lit(1)).alias("_n"), F.min("file_id").alias("_id"))
 

@@ -21,6 +21,7 @@ from recontab.functions.text import (
 )
 from recontab.operators.numbering import add_positions
 from recontab.session import broadcast_if_small
+from recontab.sources.csv import csv_records
 
 REQUEST_OPTIONS = ["delimiter", "exclude_columns", "canonicalize", "lookup", "max_probe_rows", "scope"]
 
@@ -74,6 +75,19 @@ def split_rows(data_lines: DataFrame, sides: DataFrame) -> DataFrame:
                        split_literal(strip_ws(F.col("line")), F.col("delimiter")).alias("fields"))
 
 
+def extract_rows(lines: DataFrame, sides: DataFrame) -> DataFrame:
+    """Rows of every side, each read in its own format: request_id, side, pos, line_no, fields.
+
+    Sides with the delimiter ``,`` are read as quoted CSV, where ``line_no`` is NULL and a
+    file that ends inside quotes has NULL fields; the others are split literally.
+    """
+    split = split_rows(lines.where("is_data"), sides.where(F.col("delimiter") != ","))
+    quoted = sides.where(F.col("delimiter") == ",").select("request_id", "side", "file_id")
+    records = csv_records(lines, quoted.select("file_id").distinct())
+    return split.unionByName(records.join(broadcast_if_small(quoted), "file_id").select(
+        "request_id", "side", "pos", F.lit(None).cast("long").alias("line_no"), "fields"))
+
+
 def scan_stats(rows: DataFrame, sides: DataFrame) -> DataFrame:
     """Per request side: rows, width of the first row, scan success, kept positions.
 
@@ -86,6 +100,7 @@ def scan_stats(rows: DataFrame, sides: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.max(nf).alias("max_fields"),
         F.min_by(nf, "pos").alias("w"),
+        F.bool_and(F.col("fields").isNotNull()).alias("read"),
     )
     st = sides.join(agg, ["request_id", "side"], "left")
     w = F.coalesce(F.col("w"), F.lit(0))
@@ -96,7 +111,7 @@ def scan_stats(rows: DataFrame, sides: DataFrame) -> DataFrame:
         "request_id", "side", "file_id", *REQUEST_OPTIONS,
         F.coalesce(F.col("n"), F.lit(0)).alias("n"),
         w.alias("w"),
-        F.coalesce(F.col("max_fields") <= w, F.lit(True)).alias("ok"),
+        F.coalesce(F.col("read") & (F.col("max_fields") <= w), F.lit(True)).alias("ok"),
         keep.alias("keep"),
         F.size(keep).alias("w_prep"),
     )

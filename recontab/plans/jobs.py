@@ -16,15 +16,19 @@ from recontab.operators import files as files_ops
 from recontab.operators import lines as lines_ops
 from recontab.operators import repair as repair_ops
 from recontab.plans.workspace import workspace
-from recontab.session import materialize, new_run, write_keyed_parquet
+from recontab.session import finish_run, materialize, new_run, write_keyed_parquet
 from recontab.sources.sinks import write_ordered_text
 
 
 # -- scans -----------------------------------------------------------------
 
-def scan_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decoded physical lines of every file, blank lines included."""
-    return workspace(spark, tables_dir).lines().select("file_id", "line_no", "line")
+def scan_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the decoded physical lines of every file, blank lines included, as a table keyed by file and line number."""
+    lines = workspace(spark, tables_dir).lines().select("file_id", "line_no", "line")
+    out = new_run(spark, "scan_lines", tables_dir, out_dir)
+    lines.write.parquet(out)
+    finish_run(spark, out)
+    return spark.read.schema(lines.schema).parquet(out)
 
 
 def scan_encoding_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -309,9 +313,16 @@ def _file_delims(ws):
     return profiles.file_delimiters(ws.requests(), ws.table("field_drops"))
 
 
-def validate_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def validate_extracts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Count the kinds of bad lines of each file; write the report and the over-long lines, which make a file invalid."""
     ws = workspace(spark, tables_dir)
-    return profiles.validate_extracts(ws.lines(), _file_delims(ws))
+    report = materialize(profiles.validate_extracts(ws.lines(), _file_delims(ws)), "validate_extracts")
+    out = new_run(spark, "validate_extracts", tables_dir, out_dir)
+    too_long = quarantine_rows(spark, tables_dir).where(F.col("reason") == "long")
+    write_ordered_text(too_long, out + "/quarantined", "file_id", "line_no", "line")
+    report.write.parquet(out + "/report")
+    finish_run(spark, out)
+    return report
 
 
 def quarantine_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -435,28 +446,28 @@ def write_delimited_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_delimited(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each request's prepared left rows as headerless delimited UTF-8 text, in order."""
     rows = materialize(write_delimited_rows(spark, tables_dir), "write_delimited")
-    write_ordered_text(rows, new_run(spark, "write_delimited", tables_dir, out_dir), "request_id", "line_no", "line")
+    finish_run(spark, write_ordered_text(rows, new_run(spark, "write_delimited", tables_dir, out_dir), "request_id", "line_no", "line"))
     return rows
 
 
 def export_unmatched(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write, per request with any, the content of capped then missing left rows."""
     rows = materialize(export_unmatched_rows(spark, tables_dir), "export_unmatched")
-    write_ordered_text(rows, new_run(spark, "export_unmatched", tables_dir, out_dir), "request_id", "line_no", "content")
+    finish_run(spark, write_ordered_text(rows, new_run(spark, "export_unmatched", tables_dir, out_dir), "request_id", "line_no", "content"))
     return rows
 
 
 def dedup_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each file without later exact repeats of a line."""
     rows = materialize(dedup_lines_rows(spark, tables_dir), "dedup_lines")
-    write_ordered_text(rows, new_run(spark, "dedup_lines", tables_dir, out_dir), "file_id", "line_no", "line")
+    finish_run(spark, write_ordered_text(rows, new_run(spark, "dedup_lines", tables_dir, out_dir), "file_id", "line_no", "line"))
     return rows
 
 
 def drop_field(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write, per valid drop request, the file with the field cut (invalid requests write nothing)."""
     rows = materialize(drop_field_rows(spark, tables_dir), "drop_field")
-    write_ordered_text(rows, new_run(spark, "drop_field", tables_dir, out_dir), "drop_id", "line_no", "line")
+    finish_run(spark, write_ordered_text(rows, new_run(spark, "drop_field", tables_dir, out_dir), "drop_id", "line_no", "line"))
     return rows
 
 
@@ -477,13 +488,14 @@ def clean_extract_files(spark: SparkSession, tables_dir: str, out_dir: str | Non
     out = new_run(spark, "clean_extract_files", tables_dir, out_dir)
     write_ordered_text(rows, out + "/files", "drop_id", "line_no", "line")
     write_keyed_parquet(clean_extract_report(rows, spark, tables_dir), out + "/report", "drop_id")
+    finish_run(spark, out)
     return rows
 
 
 def repair_encoding(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each file's repaired lines as UTF-8."""
     rows = materialize(repair_encoding_rows(spark, tables_dir), "repair_encoding")
-    write_ordered_text(rows, new_run(spark, "repair_encoding", tables_dir, out_dir), "file_id", "line_no", "line")
+    finish_run(spark, write_ordered_text(rows, new_run(spark, "repair_encoding", tables_dir, out_dir), "file_id", "line_no", "line"))
     return rows
 
 
@@ -498,6 +510,7 @@ def quarantine_bad_lines(spark: SparkSession, tables_dir: str, out_dir: str | No
             .select("file_id", "line_no", strip_ws(F.col("line")).alias("line")))
     write_ordered_text(bad, out + "/quarantined", "file_id", "line_no", "line")
     write_ordered_text(good, out + "/good", "file_id", "line_no", "line")
+    finish_run(spark, out)
     return bad
 
 
@@ -505,6 +518,7 @@ def classify_rows(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     """Write the row statuses of every compared request (one folder per request)."""
     rows = classify_rows_only(spark, tables_dir)
     out = write_keyed_parquet(rows, new_run(spark, "classify_rows", tables_dir, out_dir), "request_id")
+    finish_run(spark, out)
     return spark.read.schema(rows.schema).parquet(out).select(rows.columns)
 
 
@@ -520,6 +534,7 @@ def reconcile_summary(spark: SparkSession, tables_dir: str, out_dir: str | None
     write_keyed_parquet(classify_rows_only(spark, tables_dir), out + "/statuses", "request_id")
     write_ordered_text(export_unmatched_rows(spark, tables_dir), out + "/unmatched", "request_id", "line_no", "content")
     write_keyed_parquet(summary, out + "/summary", "request_id")
+    finish_run(spark, out)
     return summary
 
 

@@ -82,11 +82,26 @@ def new_run(spark: SparkSession, job: str, tables_dir: str, out_dir: str | None
     return f"{out_dir.rstrip('/')}/run-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
 
 
-def latest_run(spark: SparkSession, out_dir: str) -> str:
-    """The folder of the last run that wrote to ``out_dir``."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(out_dir)
-    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
-    return max(str(f.getPath()) for f in found if f.getPath().getName().startswith("run-"))
+FINISHED = "_FINISHED"
+
+
+def _hadoop(spark: SparkSession, path: str):
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where, where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def finish_run(spark: SparkSession, run: str) -> None:
+    """Mark the output folder of a run as whole, after its last write."""
+    where, fs = _hadoop(spark, f"{run}/{FINISHED}")
+    fs.create(where, False).close()
+
+
+def latest_run(spark: SparkSession, out_dir: str) -> str | None:
+    """The folder of the last run that wrote all its output to ``out_dir``; None if there is none."""
+    where, fs = _hadoop(spark, out_dir)
+    runs = [str(f.getPath()) for f in fs.listStatus(where) if f.getPath().getName().startswith("run-")] if fs.exists(where) else []
+    whole = (run for run in sorted(runs, reverse=True) if fs.exists(_hadoop(spark, f"{run}/{FINISHED}")[0]))
+    return next(whole, None)
 
 
 def write_keyed_parquet(df: DataFrame, path: str, key: str) -> str:

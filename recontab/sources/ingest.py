@@ -15,46 +15,110 @@ each file is kept in a second table beside the lines.
 """
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from recontab.functions.text import WS_CHARS
+from recontab.operators.files import extract_manifest
 from recontab.session import broadcast_if_small, materialize
 from recontab.sources.lines import build_line_store
 
 LINES = "file_id long, line_no long, raw binary"
 ENCODINGS = "file_id long, encoding string, n_lines long, has_bom boolean"
-FILE_ID_PATTERN = "(?:file_id=)?([0-9]+)(?:\\.[A-Za-z0-9]+)?\\z"
+FILE_ID_NAME = "\\A(?:file_id=)?([0-9]{1,18})(?:\\.[A-Za-z0-9]+)?\\z"
+RAW_COLUMNS = "path string, file_id long, block_start long, file_size long, _id long, raw binary"
 
 
-def scan_raw_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw lines with their file path, file id, split offset and scan order."""
-    df = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(folder)
-    path = F.col("_metadata.file_path")
-    name_id = F.regexp_extract(F.col("_metadata.file_name"), FILE_ID_PATTERN, 1)
-    dir_id = F.regexp_extract(path, "file_id=([0-9]+)/[^/]*\\z", 1)
-    file_id = F.when(dir_id != "", dir_id).otherwise(name_id).cast("long")
-    return df.select(path.alias("path"), file_id.alias("file_id"),
+def _file_id(url: Column) -> Column:
+    """The id that a file's whole name, or its folder ``file_id=<id>``, gives; else a hash of its URL.
+
+    Digits in a longer name, such as the time in ORDERS_20250106_0800.txt, are no id.
+    """
+    name, folder = F.substring_index(url, "/", -1), F.regexp_extract(url, "file_id=([0-9]{1,18})/[^/]*\\z", 1)
+    return (F.when(folder != "", folder.try_cast("long"))
+            .when(name.rlike(FILE_ID_NAME), F.regexp_extract(name, FILE_ID_NAME, 1).try_cast("long"))
+            .otherwise(F.xxhash64(url)))
+
+
+def _plain_url(url: Column) -> Column:
+    """Local files are written with one slash or three after their scheme."""
+    return F.regexp_replace(url, "\\Afile:/+", "file:/")
+
+
+def _scan(spark: SparkSession, paths: str | list[str], recursive: bool) -> DataFrame:
+    """Raw lines of text files with their URL, split offset and scan order."""
+    df = spark.read.option("lineSep", "\n").option("recursiveFileLookup", recursive).text(paths)
+    return df.select(_plain_url(F.col("_metadata.file_path")).alias("path"),
                      F.col("_metadata.file_block_start").alias("block_start"),
                      F.col("_metadata.file_size").alias("file_size"),
                      F.monotonically_increasing_id().alias("_id"),
                      F.col("value").cast("binary").alias("raw"))
 
 
+def scan_raw_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw lines of all files below a folder, with the file id of each."""
+    scanned = _scan(spark, folder, True)
+    return scanned.select("path", _file_id(F.col("path")).alias("file_id"), "block_start", "file_size", "_id", "raw")
+
+
+def files_in(spark: SparkSession, path: str) -> list[tuple[str, str, int, int]]:
+    """URL, name, size and time of change (milliseconds) of the files right in a folder, by name.
+
+    Empty files are listed, subfolders and names starting with ``_`` or ``.`` are not.  The
+    path of a file gives that file.  A path where nothing lies raises FileNotFoundError.
+    """
+    sc = spark.sparkContext
+    where = sc._jvm.org.apache.hadoop.fs.Path(path)
+    fs = where.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(where):
+        raise FileNotFoundError(path)
+    listed = [(f.getPath(), f) for f in fs.listStatus(where) if f.isFile()]
+    return sorted((p.toUri().toString(), p.getName(), f.getLen(), f.getModificationTime())
+                  for p, f in listed if not p.getName().startswith(("_", ".")))
+
+
+def scan_extracts(spark: SparkSession, extracts: dict[str, int]) -> tuple[DataFrame, list[int]]:
+    """Raw lines of extracts given by path, with the file ids that ``extracts`` has for them.
+
+    A path names a file, or a folder whose files are the parts of one extract in the order
+    of their names.  Returns the lines and the ids of extracts that do not exist.
+    """
+    parts, missing = [], []
+    for path, file_id in extracts.items():
+        try:
+            parts += [(url, file_id) for url, _, size, _ in files_in(spark, path) if size]
+        except FileNotFoundError:
+            missing.append(file_id)
+    if not parts:
+        return spark.createDataFrame([], RAW_COLUMNS), missing
+    known = spark.createDataFrame(parts, "url string, file_id long").select(_plain_url(F.col("url")).alias("path"), "file_id")
+    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    uri = spark.sparkContext._jvm.java.net.URI
+    names = [re.sub(r"([\\*?\[\]{}])", r"\\\1", new_path(uri(url)).toString()) for url, _ in parts]  # no wildcards
+    scanned = _scan(spark, names, False).join(broadcast_if_small(known), "path")
+    return scanned.select("path", "file_id", "block_start", "file_size", "_id", "raw"), missing
+
+
 def number_raw_lines(scanned: DataFrame) -> DataFrame:
-    """Line numbers from 1 in file order, independent of the split layout."""
-    splits = scanned.groupBy("path", "block_start").agg(
+    """Line numbers from 1 in file order, independent of the split layout.
+
+    Files that share an id are parts of one extract, in the order of their names.
+    """
+    splits = scanned.groupBy("file_id", "path", "block_start").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"),
         F.sum(F.octet_length("raw") + 1).alias("_bytes"), F.max("file_size").alias("_size"))
-    file = Window.partitionBy("path")
-    prior = file.orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    prior = Window.partitionBy("file_id").orderBy("path", "block_start").rowsBetween(Window.unboundedPreceding, -1)
     # Each line counts with its line feed, which the last line may lack: 2 or 3 bytes are missing with a mark.
-    marked = F.col("_size") - F.sum("_bytes").over(file) >= 2
+    marked = F.col("_size") - F.sum("_bytes").over(Window.partitionBy("file_id", "path")) >= 2
     offsets = splits.select("path", "block_start", "_first",
                             F.coalesce(F.sum("_n").over(prior), F.lit(0)).alias("_offset"), marked.alias("_marked"))
     df = scanned.join(broadcast_if_small(offsets), ["path", "block_start"])
     line_no = F.col("_offset") + F.col("_id") - F.col("_first") + 1
-    raw = F.when(F.col("_marked") & (line_no == 1), F.concat(F.unhex(F.lit("EFBBBF")), F.col("raw"))).otherwise(F.col("raw"))
+    opens = (F.col("block_start") == 0) & (F.col("_id") == F.col("_first"))
+    raw = F.when(F.col("_marked") & opens, F.concat(F.unhex(F.lit("EFBBBF")), F.col("raw"))).otherwise(F.col("raw"))
     return df.select("file_id", line_no.alias("line_no"), raw.alias("raw"))
 
 
@@ -93,15 +157,21 @@ def ingest_folder(spark: SparkSession, folder: str, out_path: str | None = None)
 
 
 def list_folder(spark: SparkSession, folder: str, side: str) -> DataFrame:
-    """The files below a delivery folder, as rows of ``extract_files``.
+    """The files right in a delivery folder, empty ones included, as rows of ``extract_files``.
 
-    Only names, sizes and times are read.  ``file_id`` is the one in the file's name
-    where ingest finds one, else a hash of the path.
+    Only names, sizes and times are read.  ``file_id`` is the one that folder ingest gives.
     """
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    name = F.substring_index("path", "/", -1)
-    named_id = F.regexp_extract(name, FILE_ID_PATTERN, 1)
+    found = spark.createDataFrame(files_in(spark, folder), "url string, file_name string, size_bytes long, changed long")
     return found.select(
-        F.when(name.rlike("\\A" + FILE_ID_PATTERN), named_id.cast("long")).otherwise(F.xxhash64("path")).alias("file_id"),
-        F.lit(side).alias("side"), F.regexp_extract("path", "\\A(.*)/[^/]*\\z", 1).alias("folder"), name.alias("file_name"),
-        F.col("length").alias("size_bytes"), F.col("modificationTime").alias("delivered_at"))
+        _file_id(_plain_url(F.col("url"))).alias("file_id"), F.lit(side).alias("side"), F.lit(folder).alias("folder"), "file_name",
+        "size_bytes", F.timestamp_millis("changed").alias("delivered_at"))
+
+
+def folder_manifest(spark: SparkSession, folder: str, prefix: str = "", max_mb: float = 500) -> DataFrame:
+    """Table name, size and oversize flag of the files in a delivery folder whose names start with ``prefix``.
+
+    ``side`` is the name of the folder.  Case and white space around the prefix do not matter.
+    """
+    side = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder).getName()
+    return extract_manifest(list_folder(spark, folder, side), prefix.strip(WS_CHARS), max_mb).select(
+        "side", "file_name", "table_name", "size_bytes", "oversize")

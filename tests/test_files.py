@@ -3,6 +3,7 @@ import datetime as dt
 
 import pytest
 
+from recontab.operators.files import pair_extracts
 from recontab.plans import jobs
 from tests.tables import T0, lines_of, request, write_tables
 
@@ -36,7 +37,14 @@ def test_pair_extracts(spark, folder):
     p = {r.request_id: (r.left_status, r.right_status, r.left_file_id, r.right_file_id)
          for r in jobs.pair_extracts(spark, folder).collect()}
     assert p[1] == ("ok", "ok", 1, 2)
-    assert p[2] == ("missing", "missing", None, None)  # the prefix is matched as given
+    assert p[2] == ("ok", "missing", 6, None)  # white space around the prefix does not count
+
+
+def test_a_blank_prefix_names_no_file(spark):
+    files = spark.createDataFrame([(1, "source", "ord.txt", 5), (2, "target", " ord.txt", 5)], "file_id long, side string, file_name string, size_bytes long")
+    requests = spark.createDataFrame([(1, " \t"), (2, "\xa0ORD"), (3, None)], "request_id long, table_prefix string")
+    got = {r.request_id: (r.left_status, r.right_status) for r in pair_extracts(requests, files).collect()}
+    assert got == {1: ("missing", "missing"), 2: ("ok", "missing"), 3: ("missing", "missing")}
 
 
 def test_lateness(spark, folder):

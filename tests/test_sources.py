@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from recontab.operators.files import extract_manifest
 from recontab.plans import jobs
-from recontab.plans.pipeline import reconcile_paths
-from recontab.sources.ingest import ingest_folder, list_folder
+from recontab.plans.pipeline import PAIR_OPTIONS, reconcile_files, reconcile_paths
+from recontab.session import finish_run, latest_run, new_run
+from recontab.sources.ingest import folder_manifest, ingest_folder, list_folder
 from recontab.streaming import jobs as stream_jobs
 from tests.tables import lines_of, request, write_tables
 
@@ -115,6 +116,61 @@ def test_reconcile_two_files_and_list_their_folder(spark, tmp_path):
     assert set(files) == {"ORDERS", "Orders"} and files["ORDERS"].size_bytes == 18 and not files["ORDERS"].oversize
 
 
+def test_ingest_keeps_files_whose_names_end_alike(spark, tmp_path):
+    raw = tmp_path / "alike"
+    raw.mkdir()
+    _write_raw_files(raw, {"ORDERS_20250106_0800.txt": b"a\nb\n", "CLIENTS_20250107_0800.txt": b"c\nd\ne\n", "ORDERS.txt": b"f\n", "7.txt": b"g\n"})
+    parts = raw / "file_id=9"
+    parts.mkdir()
+    _write_raw_files(parts, {"part-1.txt": b"\xef\xbb\xbfh\n", "part-2.txt": b"i\n"})
+    got = ingest_folder(spark, str(raw)).collect()
+    assert sorted(r.line for r in got) == list("abcdefghi")
+    assert len({(r.file_id, r.line_no) for r in got}) == 9 and len({r.file_id for r in got}) == 5
+    assert {(r.file_id, r.line_no): r.line for r in got if r.file_id < 10 and r.file_id > 0} == {(7, 1): "g", (9, 1): "h", (9, 2): "i"}
+
+
+def test_reconcile_many_pairs_of_files_in_their_own_formats(spark, tmp_path):
+    # Made-up extracts with names that are no pattern for the reader.
+    raw = tmp_path / "pairs"
+    raw.mkdir()
+    _write_raw_files(raw, {"ORDERS.txt": b"1!@#a!@#x\n2!@#b!@#x\n", " o[1]*.txt": "2!@#b!@#y\n1!@#ã!@#y\n".encode("latin-1"), "empty.txt": b"",
+                           "q?.csv": b'1,"a,b"\n2,"c\nd"\n', "q.csv": b'2,"c\nd"\n1,"a,b"\n', "open.csv": b'1,"a\n', "long.txt": b"1\n1!@#2\n"})
+
+    def pair(k, left, right, delimiter="!@#", exclude=None):
+        return (k, str(raw / left), right and str(raw / right), delimiter, exclude, False, True, None, "overlap")
+
+    pairs = [pair(1, "ORDERS.txt", " o[1]*.txt", exclude=[2]), pair(2, "q?.csv", "q.csv", ","), pair(3, "q.csv", "open.csv", ","), pair(4, "ORDERS.txt", None),
+             pair(5, "ORDERS.txt", "long.txt"), pair(6, "ORDERS.txt", "empty.txt"), pair(7, "empty.txt", "empty.txt"), pair(8, "ORDERS.txt", "gone.txt")]
+    out = tmp_path / "reconciled"
+    got = {r.request_id: r for r in reconcile_files(spark, spark.createDataFrame(
+        pairs, f"request_id long, left_path string, right_path string, delimiter string, {PAIR_OPTIONS}"), str(out)).collect()}
+    assert {k: r.status for k, r in got.items()} == {
+        1: "compared", 2: "compared", 3: "error", 4: "no_right", 5: "error", 6: "width_mismatch", 7: "compared", 8: "error"}
+    assert tuple(got[1])[2:] == ("UTF-8", "ISO-8859-1", 2, 2, 2, 2, 2, 2, 1, 1, 0, 0, 1, 0, 50.0)
+    assert tuple(got[2])[2:] == ("UTF-8", "UTF-8", 2, 2, 2, 2, 2, 2, 2, 0, 0, 0, 2, 0, 100.0)
+    assert tuple(got[6])[2:] == ("UTF-8", "UTF-8", 3, 0, 2, 0, 2, 0, *[None] * 7) and got[7].similarity == 100
+    assert set(tuple(got[3])[2:]) == set(tuple(got[4])[2:]) == {None}
+    run = latest_run(spark, str(out))
+    assert [(r.request_id, r.value) for r in spark.read.text(run + "/unmatched").collect()] == [(1, "1!@#a")]
+
+
+def test_stopped_runs_are_not_the_latest(spark, tmp_path):
+    assert latest_run(spark, str(tmp_path / "none")) is None
+    first, second = (new_run(spark, "job", "", str(tmp_path)) for _ in range(2))
+    finish_run(spark, first)
+    spark.range(1).write.parquet(second)  # stopped before its end
+    assert latest_run(spark, str(tmp_path)).endswith(first.rsplit("/", 1)[1])
+
+
+def test_manifest_of_a_folder(spark, tmp_path):
+    raw = tmp_path / "source"
+    (raw / "older").mkdir(parents=True)
+    _write_raw_files(raw, {"ORD_1.txt": b"12345", "ord_2.txt": b"", " ord.txt": b"1", "x_ord.txt": b"1"})
+    _write_raw_files(raw / "older", {"ORD_0.txt": b"1"})
+    got = folder_manifest(spark, str(raw), " Ord\t", max_mb=3 / 1048576)
+    assert sorted(map(tuple, got.collect())) == [("source", "ORD_1.txt", "ORD", 5, True), ("source", "ord_2.txt", "ord", 0, False)]
+
+
 def _land(tmp_path, rows, order):
     """Write each chunk as one Parquet file in the landing folder, in arrival order."""
     import pyarrow as pa
