@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from recontab.functions.numbers import normalize_cells
 from recontab.functions.text import canonicalize_cells, strip_ws, trim_cells
-from recontab.operators import analysis, approx, matching, metrics, prepare, profiles
+from recontab.operators import analysis, approx, compare, matching, metrics, prepare, profiles, records, values
 from recontab.operators import files as files_ops
 from recontab.operators import lines as lines_ops
 from recontab.operators import repair as repair_ops
 from recontab.plans.workspace import workspace
-from recontab.session import finish_run, materialize, new_run, write_keyed_parquet
+from recontab.session import broadcast_if_small, finish_run, materialize, new_run, write_keyed_parquet
 from recontab.sources.sinks import write_ordered_text
 
 
@@ -543,3 +543,51 @@ def scan_quoted_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     from recontab.sources.csv import scan_quoted_csv as scan
     ws = workspace(spark, tables_dir)
     return scan(ws.lines(), ws.sides())
+
+
+# -- whole comparisons, whatever a request says of lookup, caps and scope ----------
+
+def _excluded(ws) -> DataFrame:
+    return prepare.excluded_cells(ws.rows(), ws.stats()).join(ws.both_ids(), "request_id", "left_semi")
+
+
+def target_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows to insert into and delete from each target extract so that it holds the source's records."""
+    ws = workspace(spark, tables_dir)
+    return compare.target_corrections(ws.prepared(), _scanned(spark, tables_dir), compare.comparable(ws.stats()))
+
+
+def explain_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each left row, the lightest cleaning under which some right row equals it."""
+    ws = workspace(spark, tables_dir)
+    return compare.explain_matches(_excluded(ws), compare.comparable(ws.stats()))
+
+
+def reconcile_by_key(spark: SparkSession, tables_dir: str, key_position: int = 0) -> DataFrame:
+    """Each key of either side as equal, changed, missing or extra, with its changed cells."""
+    ws = workspace(spark, tables_dir)
+    return compare.reconcile_by_key(ws.prepared(), compare.comparable(ws.stats()), key_position)
+
+
+def _both_scanned(ws) -> DataFrame:
+    """Trimmed cells of requests whose sides both scanned."""
+    sides = ws.stats().groupBy("request_id").agg(F.bool_and("ok").alias("ok"), F.count(F.lit(1)).alias("sides"))
+    both = broadcast_if_small(sides.where("ok and sides = 2").select("request_id"))
+    return _excluded(ws).join(both, "request_id", "left_semi").select("request_id", "side", "pos", trim_cells(F.col("cells")).alias("cells"))
+
+
+def control_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, sum, least and greatest of the numbers at each position of both sides."""
+    return values.control_totals(_both_scanned(workspace(spark, tables_dir)))
+
+
+def compare_typed_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The type of each position on both sides, and how many right cells break the left one."""
+    ws = workspace(spark, tables_dir)
+    return values.compare_typed_tables(_both_scanned(ws), ws.stats())
+
+
+def rejoin_split_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of each file, put back together where a line break had split them."""
+    ws = workspace(spark, tables_dir)
+    return records.rejoin_split_records(ws.lines(), _file_delims(ws).where(F.col("delimiter") != ","))
