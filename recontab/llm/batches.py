@@ -1,17 +1,19 @@
 """Applying a plain function to the Arrow batches of a DataFrame."""
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import sys
+from collections.abc import Callable, Iterator, Sized
+from types import ModuleType
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Batches are cut to about this many bytes of string data, so that one batch of
 # very long texts does not fill a worker's memory.
 BATCH_BYTES = 8 << 20
+MEMORY_BYTES = 128 << 20
+ENTRY_BYTES = 120  # of a word and its value besides their characters
 
 
 def pieces(batch: pa.RecordBatch, limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
@@ -46,23 +48,54 @@ def map_columns(
     return df.mapInArrow(run, schema)
 
 
+class Remembered(dict):
+    """What has been worked out for words, by word, up to about ``MEMORY_BYTES``.
+
+    Texts in scripts without spaces are words as long as themselves, so their number
+    alone would bound nothing.
+    """
+
+    size = 0
+
+    def make_room(self) -> bool:
+        """Forget everything if it takes too much; returns whether it did."""
+        full = self.size > MEMORY_BYTES
+        if full:
+            self.clear()
+            self.size = 0
+        return full
+
+    def learn(self, found: dict[str, Sized | int], value_bytes: int | None = None) -> None:
+        """Add what was found; values that have no length take ``value_bytes`` each."""
+        self.update(found)
+        values = sum(map(len, found.values())) if value_bytes is None else value_bytes * len(found)
+        self.size += ENTRY_BYTES * len(found) + sum(map(len, found)) + values
+
+
+def kept_by_worker(name: str, make: Callable[[], object]) -> object:
+    """An object that is made once in each Python worker and serves all tasks that run there."""
+    held = sys.modules.setdefault("recontab_kept_by_worker", ModuleType("recontab_kept_by_worker")).__dict__
+    if name not in held:
+        held[name] = make()
+    return held[name]
+
+
 def keep_texts(df: DataFrame, text_col: str, start: Callable[[], Callable[[list], list[bool]]]) -> DataFrame:
     """The rows of ``df``, with all their columns, whose text the function keeps.
 
     ``start`` returns the function that gets a list of texts and says of each
-    whether it stays.
+    whether it stays.  Null texts are passed on as None, repeated rows are judged
+    each, and an empty table stays empty.
     """
-    def run(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    place = df.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = start()
-        for texts in columns:
-            kept: list[bool] = []
-            batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.large_string())], ["text"])
-            for piece in pieces(batch):
-                kept.extend(step(piece.column(0).to_pylist()))
-            yield pd.Series(kept, dtype=bool)
-
-    run.__annotations__ = {"columns": Iterator[pd.Series], "return": Iterator[pd.Series]}
-    return df.where(F.pandas_udf(run, "boolean")(F.col(text_col)))
+        for whole in batches:
+            for batch in pieces(whole):
+                yield batch.filter(pa.array(step(batch.column(place).to_pylist()), pa.bool_()))
+
+    return df.mapInArrow(run, df.schema)
 
 
 def _arrow_schema(schema: str) -> pa.Schema:

@@ -19,12 +19,11 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .batches import map_columns
+from .batches import Remembered, map_columns
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # A task forgets the encodings it remembers when it holds more words than this.
-REMEMBERED = 1_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -76,7 +75,7 @@ class ByteBpe:
         self.of_byte = [ranks[bytes([b])] for b in range(256)]
         self.pattern = regex.compile(SPLIT_PATTERN)
         self.pre_tokens: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
+        self.words = Remembered()
 
     def merge(self, pre_tokens: list[bytes]) -> list[bytes]:
         """The ids of each pre-token, packed as little-endian unsigned 32-bit integers."""
@@ -174,14 +173,13 @@ class ByteBpe:
         """
         cuts = [_cut(t or "") for t in texts]
         firsts = self._encode_new({c[0] for c in cuts})
-        if len(self.words) > REMEMBERED:
-            self.words.clear()
+        if self.words.make_room():
             self.pre_tokens.clear()
         words: set[str] = set()
         for c in cuts:
             words.update(c)
         new = self._encode_new({" " + w for w in words.difference(self.words)})
-        self.words.update((w[1:], ids) for w, ids in new.items())
+        self.words.learn({w[1:]: ids for w, ids in new.items()})
         of = self.words.__getitem__
         return [firsts[c[0]] + b"".join(map(of, c[1:])) for c in cuts]
 

@@ -9,24 +9,23 @@ letters is the text's.
 """
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .batches import keep_texts, map_columns, pieces
+from .batches import Remembered, keep_texts, map_columns, pieces
 
 GRAMS = (1, 2, 3, 4)
 BUCKETS = 1 << 17
 UNKNOWN = "und"
 SWITCH_PENALTY = 12.0  # natural log
 OTHER_SCRIPT = -50.0
-REMEMBERED = 1_000_000
 
 # First code point of ranges of letters, and the script each range belongs to.
 SCRIPTS = [
@@ -41,7 +40,7 @@ SCRIPTS = [
 _NAMES = sorted({name for _, name in SCRIPTS})
 _STARTS = np.array([start for start, _ in SCRIPTS])
 _SCRIPT_OF = np.array([_NAMES.index(name) for _, name in SCRIPTS])
-_NO_LETTER = re.compile(r"[\W\d_]+")
+_NO_LETTER = regex.compile(r"[^\p{L}\p{M}]+|(?<![\p{L}\p{M}])\p{M}+")  # marks belong to the letter before them
 
 
 def _grams(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -129,12 +128,12 @@ class Labeller:
         self._forget()
 
     def _forget(self) -> None:
-        self.place: dict[str, int] = {}
+        self.place = Remembered()
         self.scores = np.zeros((0, len(self.model.languages)), "f4")
         self.letters = np.zeros(0, "i8")
 
     def _learn(self, words: set[str]) -> None:
-        if len(self.place) > REMEMBERED:
+        if self.place.make_room():
             self._forget()
         new = list(words.difference(self.place))
         found, letters = [self.scores], [self.letters]
@@ -148,7 +147,7 @@ class Labeller:
             n = np.fromiter((len(w) - w.count(" ") for w in some), "i8", len(some))
             found.append(np.where(n[:, None] > 0, scores, 0).astype("f4"))
             letters.append(n)
-        self.place.update(zip(new, range(len(self.place), len(self.place) + len(new))))
+        self.place.learn(dict(zip(new, range(len(self.place), len(self.place) + len(new)))), value_bytes=8 + 4 * self.scores.shape[1])
         self.scores, self.letters = np.concatenate(found), np.concatenate(letters)
 
     def label(self, texts: list[str | None],
@@ -165,9 +164,9 @@ class Labeller:
         place = np.fromiter(map(self.place.__getitem__, chain.from_iterable(cut)), "i8", int(sizes.sum()))
         scores = self.scores[place]
         active = np.searchsorted(-sizes[order], -np.arange(1, sizes.max(initial=0) + 1), "right")
-        labels = np.zeros(len(place), "i1")
+        labels = np.zeros(len(place), "i4")
         stays = np.zeros(scores.shape, bool)  # whether the best way to a label comes from the same label
-        best = np.zeros(len(place), "i1")  # else it comes from the best label of the word before
+        best = np.zeros(len(place), "i4")  # else it comes from the best label of the word before
         total = np.zeros((len(cut), scores.shape[1]), "f4")
         for t, n in enumerate(active):  # one step for the t-th words of all texts that have one
             at = starts[:n] + t

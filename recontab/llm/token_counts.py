@@ -18,11 +18,11 @@ from operator import itemgetter
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from .batches import map_columns
+from .batches import Remembered, map_columns
 
 SPACE = "▁"  # stands for a space in the pieces
 # A task forgets the words it remembers when it holds more than this.
-REMEMBERED = 1_000_000
+REMEMBERED_PAIRS = 1_000_000  # of pieces, which are short
 _WORD = re.compile(" +[^ ]*")
 
 
@@ -37,7 +37,7 @@ class PrefixCounter:
         self.longest = max(map(len, self.score))
         self.alone: dict[str, bool] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
-        self.words: dict[str, bytes | array] = {}
+        self.words = Remembered()  # tokens of every prefix of a word
 
     def _merged(self, text: str) -> list[str]:
         """Encode a short string by joining its best pair again and again."""
@@ -59,11 +59,10 @@ class PrefixCounter:
         that it shares with the one before it.
         """
         score, longest, alone, pairs = self.score, self.longest, self.alone, self.pairs
-        if len(self.words) > REMEMBERED:
-            self.words.clear()
-        if len(pairs) > REMEMBERED:
+        self.words.make_room()
+        if len(pairs) > REMEMBERED_PAIRS:
             pairs.clear()
-        last, counts, previous = [""], [0], ""
+        last, counts, previous, found = [""], [0], "", {}
         for key in sorted(words.difference(self.words)):
             word = " " + key
             shared = 0
@@ -92,7 +91,8 @@ class PrefixCounter:
                         counts.append(counts[start] + (1 if token in score else len(token.encode())))
                         break
             previous = word
-            self.words[key] = bytes(counts[1:]) if max(counts) < 256 else array("I", counts[1:])
+            found[key] = bytes(counts[1:]) if max(counts) < 256 else array("I", counts[1:])
+        self.words.learn(found)
 
     def words_of(self, text: str) -> list[str]:
         """Cut a text into words, each with the spaces before it but for one.

@@ -9,6 +9,7 @@ any zstandard tool can decompress the whole file.
 """
 from __future__ import annotations
 
+import hashlib
 import os
 import struct
 import uuid
@@ -25,12 +26,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize, scratch_path
-from .batches import pieces
+from .batches import Remembered, kept_by_worker, pieces
 
 SKIPPABLE_MAGIC = 0x184D2A5E
 SEEKABLE_MAGIC = 0x8F92EAB1
 FRAME_BYTES = 1 << 20
-REMEMBERED = 1_000_000
 
 
 def _checksum(data: bytes) -> int:
@@ -136,20 +136,19 @@ class WordCache:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.words: dict[str, bytes] = {}
+        self.words = Remembered()
 
     def encode_batch(self, texts: list[str | None]) -> list[bytes]:
         cut = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        if len(self.words) > REMEMBERED:
-            self.words.clear()
+        self.words.make_room()
         words: set[str] = set()
         for c in cut:
             words.update(c)
         new = list(words.difference(self.words))
         for at in range(0, len(new), 10_000):
             some = new[at:at + 10_000]
-            for w, e in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.words[w] = np.array(e.ids, "<u4").tobytes()
+            encoded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            self.words.learn({w: np.array(e.ids, "<u4").tobytes() for w, e in zip(some, encoded)})
         return [b"".join(map(self.words.__getitem__, c)) for c in cut]
 
 
@@ -165,11 +164,13 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
     """
     with open(tokenizer_path, encoding="utf-8") as f:
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
+    tokenizer = hashlib.sha256(definition.value.encode()).hexdigest()
     end = struct.pack("<I", end_id)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has a task for each core
-        part, words = TaskContext.get().partitionId(), WordCache(definition.value)
+        part = TaskContext.get().partitionId()
+        words = kept_by_worker(f"words {tokenizer}", lambda: WordCache(definition.value))
         fs, base = pafs.FileSystem.from_uri(folder)
         name, writer, out = f"part-{part:06d}-{uuid.uuid4().hex}.zst", None, None
         for whole in batches:

@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 from recontab.llm import (
     backoff_lm,
+    batches,
     byte_bpe,
     decontamination,
     fingerprints,
@@ -212,10 +213,10 @@ def test_language_spans(spark, empty):
     made_up = {"aa": "ba na ta ma la".split(), "oo": "crosh stron blont frond".split()}
     text = {k: [" ".join("".join(rnd.choices(v, k=2)) for _ in range(40)) for _ in range(30)] for k, v in made_up.items()}
     rows = [(k, t, lang) for k, (lang, t) in enumerate((lang, t) for lang, ts in text.items() for t in ts)]
-    table = spark.createDataFrame([*rows, (100, None, "aa"), (101, "12 !", None)], "doc_id int, text string, lang string")
+    table = spark.createDataFrame([*rows, (100, None, "aa"), (101, "12 !", None), (102, "½ ② \u0301_", None)], "doc_id int, text string, lang string")
     model = language_id.fit(table.where("doc_id % 3 <> 0"))
     got = {r["doc_id"]: r["lang_pred"] for r in language_id.predict(table, model).collect()}
-    assert got == {k: lang for k, _, lang in rows} | {100: "und", 101: "und"}
+    assert got == {k: lang for k, _, lang in rows} | {100: "und", 101: "und", 102: "und"}
     mixed = text["aa"][0] + " " + text["oo"][0]
     words, labels, _ = language_id.Labeller(model).label([mixed])[0]
     assert language_id.spans(words, labels, model.languages) == [("aa", 0, 40), ("oo", 40, 80)]
@@ -257,6 +258,21 @@ def test_backoff_model_is_normalised_and_counts_right(docs, empty):
     assert backoff_lm.score_documents(empty.withColumn("learn", F.lit(True)), "learn").isEmpty()
 
 
+def test_two_hundred_languages(spark):
+    rows = spark.createDataFrame([(k, chr(0x4E00 + k) * 30, f"l{k}") for k in range(200)], "doc_id int, text string, lang string")
+    got = language_id.predict(rows, language_id.fit(rows)).select("doc_id", "lang_pred").collect()
+    assert sum(r.lang_pred == f"l{r.doc_id}" for r in got) > 190
+
+
+def test_words_are_forgotten_by_their_bytes(monkeypatch):
+    monkeypatch.setattr(batches, "MEMORY_BYTES", 3 * batches.ENTRY_BYTES)
+    known = batches.Remembered()
+    known.learn({"a": b"1", "b": b"2"})
+    assert not known.make_room() and len(known) == 2
+    known.learn({"c" * 200: b"3"})  # one long word takes as much as many short ones
+    assert known.make_room() and not known and not known.size
+
+
 def test_fingerprints_give_back_what_differs(spark, docs, empty):
     got = fingerprints.fingerprint_edits(docs).collect()
     rows = sorted(_rows(docs), key=lambda r: (r[0] is not None, r[0]))  # the one repeated id repeats its text
