@@ -92,7 +92,7 @@ def keep_texts(df: DataFrame, text_col: str, start: Callable[[], Callable[[list]
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = start()
         for whole in batches:
-            for batch in pieces(whole):
+            for batch in pieces(whole, BATCH_BYTES // 4):  # all columns are held beside the work on the texts
                 yield batch.filter(pa.array(step(batch.column(place).to_pylist()), pa.bool_()))
 
     return df.mapInArrow(run, df.schema)
