@@ -10,7 +10,9 @@ any zstandard tool can decompress the whole file.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
+import re
 import struct
 import uuid
 import zlib
@@ -126,10 +128,20 @@ class FrameReader:
             yield self.keys[d], int(self.begins[d]), b"".join(parts)
 
 
+# Words of Latin-1 characters fall into runs of letters, single digits and runs of other
+# marks in the same way under every pattern of the kind; "<" may open a special token.
+_PLAIN = re.compile("[!-;=-~\u00a1-\u00ff]+").fullmatch
+_LETTER = "a-z\u00aa\u00b5\u00ba\u00df-\u00f6\u00f8-\u00ff"
+_DIGIT = "0-9\u00b2\u00b3\u00b9\u00bc-\u00be"
+_parts = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTER}]+|[{_DIGIT}]|[^{_LETTER}{_DIGIT}]+").findall
+
+
 class WordCache:
     """Encodes texts with a ``tokenizers`` file, each distinct word once.
 
     For tokenizers that drop white space and never join characters across it.
+    Where they also lower-case and mark the last token of each part of a word,
+    new words are cut into parts, and all distinct parts are encoded as one text.
     """
 
     def __init__(self, definition: str) -> None:
@@ -137,6 +149,35 @@ class WordCache:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.words = Remembered()
+        model = json.loads(definition)["model"]
+        suffix = model.get("end_of_word_suffix")
+        self.last = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        if suffix:
+            self.last[[k for token, k in model["vocab"].items() if token.endswith(suffix)]] = True
+        probe = "aB'll12\u00c9,.c"
+        self.by_parts = bool(suffix) and self._one_by_one([probe]) == [b"".join(self._parts(_parts(probe.lower())) or [])]
+
+    def _one_by_one(self, words: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _parts(self, parts: list[str]) -> list[bytes] | None:
+        """The ids of each part; None if the tokenizer cuts them further."""
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(parts)], add_special_tokens=False)[0].ids, "<u4")
+        ends = ((np.flatnonzero(self.last[ids]) + 1) * 4).tolist()
+        data = ids.tobytes()
+        return [data[a:b] for a, b in zip([0, *ends], ends)] if len(ends) == len(parts) else None
+
+    def _encode(self, words: list[str]) -> dict[str, bytes]:
+        plain = [w for w in words if _PLAIN(w)] if self.by_parts else []
+        cut = [_parts(w.lower()) for w in plain]
+        parts = list(set().union(*cut))
+        ids = self._parts(parts) if parts else None
+        if ids is None:
+            return dict(zip(words, self._one_by_one(words)))
+        of = dict(zip(parts, ids)).__getitem__
+        found = {w: b"".join(map(of, c)) for w, c in zip(plain, cut)}
+        others = [w for w in words if w not in found]
+        return found | dict(zip(others, self._one_by_one(others)))
 
     def encode_batch(self, texts: list[str | None]) -> list[bytes]:
         cut = [(t or "").replace("\n", " ").split(" ") for t in texts]
@@ -144,11 +185,9 @@ class WordCache:
         words: set[str] = set()
         for c in cut:
             words.update(c)
-        new = list(words.difference(self.words))
-        for at in range(0, len(new), 10_000):
-            some = new[at:at + 10_000]
-            encoded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            self.words.learn({w: np.array(e.ids, "<u4").tobytes() for w, e in zip(some, encoded)})
+        new = [w for w in words if w not in self.words]
+        for at in range(0, len(new), 50_000):
+            self.words.learn(self._encode(new[at:at + 50_000]))
         return [b"".join(map(self.words.__getitem__, c)) for c in cut]
 
 
