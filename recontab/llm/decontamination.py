@@ -27,56 +27,73 @@ MISS = 1e-9
 FUNCTIONS = 256
 FILTER_BITS = 22
 ITEM_BYTES = 32 << 20  # text of the items that are searched for at once
+UNSPACED_SIZE = 10  # characters that an item needs in scripts without spaces
+_SALTS = mix(np.arange(1, FUNCTIONS + 1, dtype="u8") * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
+# Thai, Lao, Tibetan, Myanmar, Khmer, Japanese and Chinese are written without spaces.
+_UNSPACED = re.compile("[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+_WIDE_MARKS = re.compile("[\u3000-\u303f\uff00-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]+")
 _PUNCTUATION = re.compile(rb"[!-/:-@\[-`{-~]+")
 
 
-class ItemIndex:
-    """Shingles and MinHash signatures of a block of items."""
+class SizeClass:
+    """Items with sets of about one size: their shingles and MinHash signatures."""
 
-    def __init__(self, items: list[tuple[object, str]], threshold: float) -> None:
-        self.threshold = threshold
-        self.hasher = WordHasher()
-        shingles, n = self.hasher.shingles([normal(t) for _, t in items])
-        words = np.array([len(normal(t).split()) for _, t in items], "i8")
-        owner = np.repeat(np.arange(len(items)), n)
-        keep = words[owner] >= SIZE
-        pairs = np.unique(np.stack([owner[keep].astype("u8"), shingles[keep]]), axis=1)
-        self.owner, self.shingles = pairs[0].astype("i8"), pairs[1]
-        self.sizes = np.bincount(self.owner, minlength=len(items))
-        self.keys = [k for k, _ in items]
-        self.known = np.unique(self.shingles)
-        self.filter = np.zeros(1 << FILTER_BITS, bool)
-        self.filter[self.known >> np.uint64(64 - FILTER_BITS)] = True
-        self.salts = mix(np.arange(1, FUNCTIONS + 1, dtype="u8") * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
-        used = np.flatnonzero(self.sizes)
-        first = np.cumsum(self.sizes[used]) - self.sizes[used]
-        signatures = [np.minimum.reduceat(mix(self.shingles * s), first) if len(used) else self.shingles
-                      for s in self.salts]
-        values = np.concatenate(signatures)
+    def __init__(self, owner: np.ndarray, shingles: np.ndarray, threshold: float) -> None:
+        self.owner, self.shingles, self.threshold = owner, shingles, threshold
+        self.items, first, self.sizes = np.unique(owner, return_index=True, return_counts=True)
+        self.known = np.unique(shingles)
+        values = np.concatenate([np.minimum.reduceat(mix(shingles * s), first) for s in _SALTS])
         order = np.argsort(values)
-        self.values, self.value_owner = values[order], np.tile(used, FUNCTIONS)[order]
+        self.values, self.value_item = values[order], np.tile(np.arange(len(self.items)), FUNCTIONS)[order]
 
     def _functions(self, size: int) -> int:
-        """Hash functions that a partition takes; ``size`` is its largest set."""
-        smallest = max(1, int(self.sizes[self.sizes > 0].min()))
+        """Hash functions that a set of up to ``size`` shingles takes."""
+        smallest = int(self.sizes.min())
         similarity = self.threshold * smallest / (size + (1 - self.threshold) * smallest)
         return math.ceil(math.log(MISS) / math.log1p(-min(similarity, 0.999)))
 
-    def search(self, found: np.ndarray) -> list[tuple[object, float]]:
+    def search(self, found: np.ndarray) -> Iterator[tuple[int, float]]:
         """Items contained in a document, given its distinct shingles that some item has."""
+        found = found[np.isin(found, self.known)]
+        if not len(found):
+            return
         functions = self._functions(1 << (len(found) - 1).bit_length())
         if functions <= FUNCTIONS:
-            least = mix(found[:, None] * self.salts[:functions]).min(axis=0)
+            least = mix(found[:, None] * _SALTS[:functions]).min(axis=0)
             low, high = np.searchsorted(self.values, least), np.searchsorted(self.values, least, "right")
-            candidates = np.unique(np.concatenate([self.value_owner[a:b] for a, b in zip(low, high)]))
-        else:  # a document with much of the benchmark: compare it with every item
-            candidates = np.flatnonzero(self.sizes)
-        if not len(candidates):
-            return []
-        mine = np.isin(self.owner, candidates)
-        shared = np.bincount(self.owner[mine][np.isin(self.shingles[mine], found)], minlength=len(self.sizes))
-        share = shared[candidates] / self.sizes[candidates]
-        return [(self.keys[c], float(x)) for c, x in zip(candidates, share) if x >= self.threshold]
+            candidates = np.unique(np.concatenate([self.value_item[a:b] for a, b in zip(low, high)]))
+        else:  # a document with much of this class: compare it with all of its items
+            candidates = np.arange(len(self.items))
+        mine = np.isin(self.owner, self.items[candidates])
+        shared = self.owner[mine][np.isin(self.shingles[mine], found)]
+        for c in candidates:
+            share = (np.searchsorted(shared, self.items[c], "right") - np.searchsorted(shared, self.items[c])) / self.sizes[c]
+            if share >= self.threshold:
+                yield int(self.items[c]), float(share)
+
+
+class ItemIndex:
+    """A block of items, partitioned by the size of their sets."""
+
+    def __init__(self, items: list[tuple[object, str]], threshold: float) -> None:
+        self.hasher = WordHasher()
+        texts = [normal(t) for _, t in items]
+        shingles, n = self.hasher.shingles(texts)
+        enough = np.array([len(t.split()) >= (SIZE if len(_UNSPACED.findall(raw)) < SIZE else UNSPACED_SIZE)
+                           for t, (_, raw) in zip(texts, items)], bool)
+        owner = np.repeat(np.arange(len(items)), n)
+        keep = enough[owner]
+        pairs = np.unique(np.stack([owner[keep].astype("u8"), shingles[keep]]), axis=1)
+        owner, shingles = pairs[0].astype("i8"), pairs[1]
+        self.keys = [k for k, _ in items]
+        self.known = np.unique(shingles)
+        self.filter = np.zeros(1 << FILTER_BITS, bool)
+        self.filter[self.known >> np.uint64(64 - FILTER_BITS)] = True
+        power = np.frexp(np.bincount(owner, minlength=len(items)))[1][owner]  # sizes of a class differ by less than twice
+        self.classes = [SizeClass(owner[power == p], shingles[power == p], threshold) for p in np.unique(power)]
+
+    def search(self, found: np.ndarray) -> list[tuple[object, float]]:
+        return [(self.keys[item], share) for c in self.classes for item, share in c.search(found)]
 
     def search_batch(self, texts: list[str | None]) -> list[list[tuple[object, float]]]:
         shingles, n = self.hasher.shingles([normal(t) for t in texts])
@@ -90,8 +107,14 @@ class ItemIndex:
 
 
 def normal(text: str | None) -> bytes:
-    """Lower-case text without ASCII punctuation, so that marks and case hide nothing."""
-    return _PUNCTUATION.sub(b" ", (text or "").lower().encode("utf-8", "surrogatepass"))
+    """Lower-case text without punctuation, so that marks and case hide nothing.
+
+    Each character of a script without spaces becomes a word.
+    """
+    text = (text or "").lower()
+    if not text.isascii() and _UNSPACED.search(text):
+        text = _UNSPACED.sub(r" \g<0> ", _WIDE_MARKS.sub(" ", text))
+    return _PUNCTUATION.sub(b" ", text.encode("utf-8", "surrogatepass"))
 
 
 def _indexes(items: DataFrame, threshold: float, item_id_col: str, item_text_col: str) -> Iterator[Broadcast]:
@@ -118,7 +141,8 @@ def find_items(docs: DataFrame, items: DataFrame, threshold: float = 0.8, id_col
     """Items whose shingles a document contains to at least ``threshold``.
 
     Returns a row for each document and item: id, item id, ``containment``.  Items
-    of fewer than five words are no evidence and match nothing, nor do null texts.
+    of fewer than five words (ten characters in scripts without spaces) are no
+    evidence and match nothing, nor do null texts.
     Items are sent to the tasks in blocks of ``ITEM_BYTES`` of text; documents are
     read once for each block.  Repeated documents are judged each, repeated items
     give a row each; other columns are ignored.

@@ -13,7 +13,6 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
-from itertools import takewhile
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -45,25 +44,36 @@ _ENDS_P = frozenset(
     "address article blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre "
     "section table ul".split())
 _SPACE = re.compile(r"\s+")
-_ARTICLE = re.compile(r".*?/(?:article|main)(?=/|$)")
+
+
+class _Path:
+    """A path of tags from the root; equal paths of a page are one object."""
+
+    __slots__ = ("parent", "article", "below")
+
+    def __init__(self, tag: str = "", parent: "_Path | None" = None) -> None:
+        self.parent, self.below = parent, {}
+        # The outermost article around the path, if any.
+        self.article: _Path | None = parent and (parent.article or (self if tag in ("article", "main") else None))
+
+    def down(self, tag: str, paths: "list[_Path]") -> "_Path":
+        if tag not in self.below:
+            self.below[tag] = _Path(tag, self)
+            paths.append(self.below[tag])
+        return self.below[tag]
 
 
 class _Element:
-    __slots__ = ("tag", "path", "prose", "parent", "role", "roles")
+    __slots__ = ("tag", "path", "prose", "block", "role", "holder", "outer")
 
-    def __init__(self, tag: str, parent: "_Element | None", role: str = "") -> None:
-        self.tag, self.parent, self.role = tag, parent, role
-        self.path = f"{parent.path}/{tag}" if parent else tag
+    def __init__(self, tag: str, path: _Path, parent: "_Element | None" = None, role: str = "") -> None:
+        self.tag, self.path, self.role = tag, path, role
         # The header of an article has its title.
-        named = tag in _NOT_PROSE and not (tag == "header" and _article(self.path))
+        named = tag in _NOT_PROSE and not (tag == "header" and path.article)
         self.prose = parent is None or parent.prose and not named
-        self.roles: tuple[_Element, ...] = (*(parent.roles if parent else ()), *([self] if role else ()))
-
-
-def _article(path: str) -> str:
-    """The path of the outermost article around a path, if any."""
-    found = _ARTICLE.match(path)
-    return found[0] if found else ""
+        self.block: _Element = parent.block if parent and tag in _INLINE else self
+        self.outer: _Element | None = parent.holder if parent else None
+        self.holder: _Element | None = self if role else self.outer  # the innermost element with a role
 
 
 def _role(attributes: str) -> str:
@@ -73,34 +83,33 @@ def _role(attributes: str) -> str:
     return "extra" if any(m["extra"] for m in found) else "layout" if found else ""
 
 
-def _blocks(page: str) -> list[tuple[_Element, str, int]]:
-    """Blocks of text in page order: innermost block element, text, characters in links."""
-    root = _Element("", None)
-    stack, blocks, parts = [root], [], []
-    links = at = 0
+def _blocks(page: str) -> tuple[list[tuple[_Element, str, int]], list[_Element], list[_Path]]:
+    """Blocks of text in page order: innermost block element, text, characters in links.
 
-    def block_of(k: int = -1) -> _Element:
-        element = stack[k]
-        while element.tag in _INLINE:
-            element = element.parent
-        return element
+    Then the elements with a role and all paths, outer ones first.
+    """
+    paths = [_Path()]
+    root = _Element("", paths[0])
+    stack, blocks, parts, roles = [root], [], [], []
+    places = defaultdict(list)  # where each tag is open in the stack
+    links = at = 0
 
     def close_block() -> None:
         nonlocal parts, links
         text = _SPACE.sub(" ", "".join(parts)).strip()
         if text:
-            blocks.append((block_of(), text, links))
+            blocks.append((stack[-1].block, text, links))
         parts, links = [], 0
 
     def pop_to(tag: str, stop: frozenset[str]) -> None:
-        for k in range(len(stack) - 1, 0, -1):
-            if stack[k].tag == tag:
-                if any(e.tag not in _INLINE for e in stack[k:]):
-                    close_block()
-                del stack[k:]
-                return
-            if stack[k].tag in stop:
-                return
+        if not places[tag] or any(places[t] and places[t][-1] > places[tag][-1] for t in stop):
+            return
+        k = places[tag][-1]
+        if any(e.tag not in _INLINE for e in stack[k:]):
+            close_block()
+        for e in stack[k:]:
+            places[e.tag].pop()
+        del stack[k:]
 
     for m in _TOKEN.finditer(page):
         if m.start() > at:
@@ -125,18 +134,23 @@ def _blocks(page: str) -> list[tuple[_Element, str, int]]:
                     pop_to("p", frozenset(("table", "td", "article", "body", "button")))
                 elif tag in ("li", "dt", "dd", "tr", "td", "th", "option"):
                     pop_to(tag, frozenset(("ul", "ol", "dl", "table")))
-            stack.append(_Element(tag, stack[-1], _role(m[4]) if m[4] and tag not in ("html", "body") else ""))
+            role = _role(m[4]) if m[4] and tag not in ("html", "body") else ""
+            element = _Element(tag, stack[-1].path.down(tag, paths), stack[-1], role)
+            if role:
+                roles.append(element)
+            places[tag].append(len(stack))
+            stack.append(element)
     if at < len(page):
         parts.append(html.unescape(page[at:]))
     close_block()
-    return blocks
+    return blocks, roles, paths
 
 
 def _marks(text: str) -> int:
     return sum(map(text.count, ".,;:!?。、，؟।"))
 
 
-def _prose(blocks: list[tuple[_Element, str, int]]) -> list[tuple[_Element, str, int]]:
+def _prose(blocks: list[tuple[_Element, str, int]], roles: list[_Element]) -> list[tuple[_Element, str, int]]:
     """The blocks in no element that is something else by its name or role.
 
     A role does not count where the element has most of the page's prose, unless
@@ -145,28 +159,45 @@ def _prose(blocks: list[tuple[_Element, str, int]]) -> list[tuple[_Element, str,
     blocks = [b for b in blocks if b[0].prose]
     held, titled = defaultdict(int), set()
     for element, text, links in blocks:
-        for e in element.roles:
-            held[e] += max(0, len(text) - links)
-            if element.tag == "h1":
-                titled.add(e)
-    most = sum(max(0, len(text) - links) for _, text, links in blocks) / 2
-    out = {e for e, n in held.items() if n <= most or e.role == "extra" and e not in titled}
-    return [b for b in blocks if out.isdisjoint(b[0].roles)]
-
-
-def _within(path: str, holders: set[str]) -> bool:
-    return any(path == h or path.startswith(h + "/") for h in holders)
-
-
-def _common(paths: list[str]) -> str:
-    """The path that all of these paths begin with."""
-    steps = zip(*(p.split("/") for p in paths))
-    return "/".join(s[0] for s in takewhile(lambda s: len(set(s)) == 1, steps))
+        held[element.holder] += max(0, len(text) - links)
+        if element.tag == "h1":
+            titled.add(element.holder)
+    most = sum(held.values()) / 2
+    for e in reversed(roles):
+        held[e.outer] += held[e]
+        if e in titled:
+            titled.add(e.outer)
+    out = set()
+    for e in roles:
+        if e.outer in out or held[e] <= most or e.role == "extra" and e not in titled:
+            out.add(e)
+    return [b for b in blocks if b[0].holder not in out]
+
+
+def _below(holders: set[_Path], paths: list[_Path]) -> set[_Path]:
+    """The paths that begin with one of ``holders``."""
+    found = set()
+    for p in paths:
+        if p in holders or p.parent in found:
+            found.add(p)
+    return found
+
+
+def _common(some: list[_Path], paths: list[_Path]) -> _Path:
+    """The longest path that all of these begin with."""
+    count = dict.fromkeys(some, 1)
+    for p in reversed(paths):
+        if count.get(p) == len(some):
+            return p
+        if p in count:
+            count[p.parent] = count.get(p.parent, 0) + count[p]
+    return paths[0]
 
 
 def main_text(page: str | None) -> str:
     """The blocks of a page that hold its article, joined by line feeds."""
-    blocks = _prose(_blocks(page or ""))
+    blocks, roles, paths = _blocks(page or "")
+    blocks = _prose(blocks, roles)
     if not blocks:
         return ""
     length, marks, nodes = defaultdict(int), defaultdict(int), defaultdict(int)
@@ -178,19 +209,21 @@ def main_text(page: str | None) -> str:
     wide = np.pad(ratio, ((1, 1), (0, 0)), mode="edge")
     smooth = (wide[:-2] + 2 * wide[1:-1] + wide[2:]) / 4
     fused = smooth.prod(axis=1)
-    of_path: dict[str, float] = {}
+    of_path: dict[_Path, float] = {}
     for (element, _, _), score in zip(blocks, fused):
         of_path[element.path] = max(score, of_path.get(element.path, 0.0))
     scores = np.array(list(of_path.values()))
     threshold = min(scores.std(), scores.max())
     telling = [p for p, s in of_path.items() if s >= threshold and length[p]]
-    parents = {p.rpartition("/")[0] for p in telling}
-    content = parents | {_article(p) for p in telling if _article(p)}
-    apart = [p for p in parents if not _article(p)]
-    wide = content | ({_common(apart)} if apart else set())
+    parents = {p.parent or p for p in telling}
+    content = parents | {p.article for p in telling if p.article}
+    apart = [p for p in parents if not p.article]
+    wide = _below(content | ({_common(apart, paths)} if apart else set()), paths)
     # Lists of links belong to an article, but not to a page as a whole.
-    content -= {"", "/html", "/html/body", "/body"}
-    chosen = [_within(e.path, wide if links < len(text) else content) for e, text, links in blocks]
+    top = paths[0].below
+    whole = [paths[0], top.get("html"), top.get("body"), top["html"].below.get("body") if "html" in top else None]
+    narrow = _below(content.difference(whole), paths)
+    chosen = [e.path in (wide if links < len(text) else narrow) for e, text, links in blocks]
     # A main heading before the content belongs to it, with what stands between.
     first = chosen.index(True) if any(chosen) else 0
     headings = [k for k, (e, _, _) in enumerate(blocks) if e.tag == "h1"]

@@ -3,6 +3,7 @@ import hashlib
 import math
 import os
 import random
+import time
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -204,10 +205,40 @@ def test_benchmark_items_are_found_whatever_surrounds_them(spark, docs, empty):
     table = leaked.unionByName(docs.select("doc_id", "text"))
     assert [tuple(r) for r in decontamination.find_items(table, items).collect()] == [(900, 1, 1.0)]
     assert decontamination.without_items(table, items).count() == table.count() - 1
+    # Made-up sentences in scripts without spaces; short ones are no evidence.
+    items = spark.createDataFrame([(1, "七条虚构的河流中哪一条向北流过旧磨坊？"), (2, "向北流过旧磨坊")], "item_id int, text string")
+    leaked = spark.createDataFrame([(900, "无关的话。" * 400 + "七条虚构的河流中,哪一条向北流过旧磨坊" + "别的话" * 90), (901, "流过的河流" * 90)],
+                                   "doc_id bigint, text string")
+    assert [(r[0], r[1]) for r in decontamination.find_items(leaked, items).collect()] == [(900, 1)]
     assert decontamination.find_items(empty, items).isEmpty()
     assert decontamination.find_items(table, items.limit(0)).isEmpty()
 
 
+def test_items_of_all_sizes_are_found_as_by_comparing_all(spark):
+    rnd = random.Random(8)
+    words = ["".join(rnd.choices("abcdefg", k=5)) for _ in range(400)]  # made up
+    items = [(k, " ".join(rnd.choices(words, k=n))) for k, n in enumerate([4, 5, 5, 6, 9, 17, 40, 90, 300, 2000] * 6)]
+    texts = []
+    for k in range(60):
+        parts = [rnd.choices(words, k=50)]
+        for _, t in rnd.sample(items, k % 12):
+            cut = t.split()
+            for at in rnd.sample(range(len(cut)), len(cut) * rnd.choice([0, 0, 1, 4]) // 100):
+                cut[at] = "changed"
+            parts += [cut, rnd.choices(words, k=30)]
+        texts.append((k, " ".join(w for p in parts for w in p)))
+
+    def grams(text):
+        w = text.split()
+        return {tuple(w[a:a + 5]) for a in range(len(w) - 4)}
+
+    sets = {i: grams(t) for i, t in items}
+    want = {(d, i) for d, t in texts for own in [grams(t)] for i, g in sets.items() if g and len(g & own) >= 0.8 * len(g)}
+    got = decontamination.find_items(spark.createDataFrame(texts, "doc_id int, text string"),
+                                     spark.createDataFrame(items, "item_id int, text string")).collect()
+    assert len(want) > 200 and {(r[0], r[1]) for r in got} == want and len(got) == len(want)
+
+
 def test_language_spans(spark, empty):
     rnd = random.Random(3)
     made_up = {"aa": "ba na ta ma la".split(), "oo": "crosh stron blont frond".split()}
@@ -239,6 +270,14 @@ def test_main_text_leaves_out_what_surrounds_the_article(spark):
     assert main_text.extract_main_text(pages.limit(0)).isEmpty()
 
 
+@pytest.mark.parametrize("opened", ["<div>", "<div class=sidebar>", "<p><b>"])
+def test_deeply_nested_pages_take_time_in_proportion(opened):
+    begun = time.process_time()
+    page = "<article><p>It was, they said, a day.</p></article>" + opened * 50_000
+    assert main_text.main_text(page) == "It was, they said, a day."
+    assert time.process_time() - begun < 30  # a cost that grows with the square takes many minutes
+
+
 def test_backoff_model_is_normalised_and_counts_right(docs, empty):
     marked = docs.withColumn("learn", F.col("doc_id") % 2 == 0)
     got = backoff_lm.score_documents(marked, "learn").collect()
