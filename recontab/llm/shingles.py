@@ -9,6 +9,7 @@ from __future__ import annotations
 import numpy as np
 
 SIZE = 5
+BLOCK_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15 | 1
 _WHITE = np.zeros(256, bool)
 _WHITE[[0x20, *range(0x09, 0x0E)]] = True
@@ -38,7 +39,17 @@ class WordHasher:
         self.up = self.down = np.ones(1, "u8")
 
     def words(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of all words in order, and the number of words of each text."""
+        """Hashes of all words in order, and the number of words of each text.
+
+        Texts are hashed some at a time, as the arrays take fifty times their bytes.
+        """
+        ends = np.cumsum(np.fromiter(map(len, texts), "i8", len(texts)))
+        cuts = np.flatnonzero(np.diff(ends // BLOCK_BYTES)) + 1
+        edges = [0, *cuts.tolist(), len(texts)]
+        got = [self._words(texts[a:b]) for a, b in zip(edges, edges[1:])]
+        return tuple(np.concatenate(parts) for parts in zip(*got))
+
+    def _words(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         data = np.frombuffer(b" ".join(texts) + b" ", "u1")
         if len(data) > len(self.up):
             self.up = _powers(_BASE, len(data))
