@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from recontab.functions.text import fingerprint, split_literal, strip_ws, trim_cells, join_cells
+from recontab.functions.text import canonicalize_cells, fingerprint, split_literal, strip_ws, trim_cells, join_cells
 from recontab.session import broadcast_if_small
 
 
@@ -92,16 +92,15 @@ def top_repeated_rows(prepared: DataFrame, n: int = 10) -> DataFrame:
                     F.col("_f.pos").alias("first_pos"), F.col("_f.content").alias("content")))
 
 
-def canonicalization_collisions(trimmed: DataFrame, canonical: DataFrame) -> DataFrame:
+def canonicalization_collisions(trimmed: DataFrame) -> DataFrame:
     """Canonical rows reached from two or more distinct trimmed rows.
 
-    ``trimmed`` and ``canonical`` are keyed by (request_id, side, pos);
-    ``canonical`` also carries the request delimiter.
+    ``trimmed`` holds the request, side, trimmed cells and delimiter of each row.  A
+    null cell counts as an empty one, so rows that differ only in that are equal.
     """
-    df = trimmed.select("request_id", "side", "pos", F.col("cells").alias("_t")).join(
-        canonical.select("request_id", "side", "pos", F.col("cells").alias("_c"), "delimiter"),
-        ["request_id", "side", "pos"])
-    agg = df.groupBy("request_id", "side", "_c", "delimiter").agg(
+    cells = F.transform("cells", lambda c: F.coalesce(c, F.lit("")))
+    both = trimmed.select("request_id", "side", "delimiter", cells.alias("_t"), canonicalize_cells(cells).alias("_c"))
+    agg = both.groupBy("request_id", "side", "_c", "delimiter").agg(
         F.count_distinct("_t").alias("n_variants"), F.count(F.lit(1)).alias("n_rows"))
     return agg.where(F.col("n_variants") >= 2).select(
         "request_id", "side", join_cells(F.col("_c"), F.col("delimiter")).alias("canonical"),

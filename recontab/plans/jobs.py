@@ -354,10 +354,7 @@ def canonicalization_collisions(spark: SparkSession, tables_dir: str) -> DataFra
     ws = workspace(spark, tables_dir)
     ex = prepare.excluded_cells(ws.rows(), ws.stats()).join(ws.both_ids(), "request_id", "left_semi") \
         .where("canonicalize")
-    trimmed = ex.select("request_id", "side", "pos", trim_cells(F.col("cells")).alias("cells"), "delimiter")
-    canonical = trimmed.select("request_id", "side", "pos", canonicalize_cells(F.col("cells")).alias("cells"),
-                               "delimiter")
-    return analysis.canonicalization_collisions(trimmed, canonical)
+    return analysis.canonicalization_collisions(ex.select("request_id", "side", trim_cells(F.col("cells")).alias("cells"), "delimiter"))
 
 
 def fingerprint_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:

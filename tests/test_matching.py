@@ -4,6 +4,7 @@ Each letter is a one-cell row; the rows are made up for the tests.
 """
 import pytest
 
+from recontab.operators import analysis
 from recontab.plans import jobs
 from tests.tables import lines_of, request, write_tables
 
@@ -140,3 +141,10 @@ def test_content_index_and_coverage(spark, folder):
     cov = {r.side: (r.n_found, r.n_not_found) for r in
            jobs.match_coverage(spark, folder).where("request_id = 1").collect()}
     assert cov == {"left": (3, 3), "right": (3, 2)}
+
+
+def test_null_and_empty_cells_are_one_variant(spark):
+    rows = [(1, "left", "|", c) for c in (["a", None], ["a", ""], ["b*", "x"], ["b$", "x"], ["b$", "x"])]
+    trimmed = spark.createDataFrame(rows, "request_id long, side string, delimiter string, cells array<string>")
+    got = [tuple(r) for r in analysis.canonicalization_collisions(trimmed).collect()]
+    assert got == [(1, "left", "b.|x", 2, 3)]
