@@ -184,6 +184,15 @@ def test_similarity_join_agrees_with_all_pairs(docs, empty):
     assert sorted(r[0] for r in kept.where("doc_id is not null and length(trim(text)) > 0 and text rlike '\\\\S'").collect()) == sorted(want)
 
 
+def test_long_words_of_swapped_letters_stay_apart(spark):
+    turns = [0]
+    while len(turns) < 4096:
+        turns += [1 - t for t in turns]
+    rows = [(k, "".join(letters[t] for t in turns)) for k, letters in enumerate(["ab", "ba", "AB"], 1)]  # made up for the test
+    found = similarity_join.similar_documents(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 1), (2, 1, 2), (3, 1, 1)]
+
+
 def test_split_groups_give_the_same_components(docs, monkeypatch):
     monkeypatch.setattr(similarity_join, "TILE_SHINGLES", 200)
     with_ids = docs.where("doc_id is not null")
