@@ -193,6 +193,22 @@ def test_long_words_of_swapped_letters_stay_apart(spark):
     assert sorted(map(tuple, found)) == [(1, 1, 1), (2, 1, 2), (3, 1, 1)]
 
 
+def test_only_texts_that_may_have_copies_are_moved(spark, monkeypatch):
+    base = [f"word{k}" for k in range(40)]
+    docs = spark.createDataFrame([(k, " ".join([*base, f"end{k}"])) for k in range(3)] + [(9, "alone")], "doc_id bigint, text string")
+    seen = []
+    components = similarity_join.connected_components
+    monkeypatch.setattr(similarity_join, "connected_components", lambda links: seen.append(links) or components(links))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for large tables
+    try:
+        kept = similarity_join.one_of_each(docs)
+        links = seen[0]._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r["doc_id"] for r in kept.collect()) == [0, 9]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in links and "LeftSemi" in links
+
+
 def test_split_groups_give_the_same_components(docs, monkeypatch):
     monkeypatch.setattr(similarity_join, "TILE_SHINGLES", 200)
     with_ids = docs.where("doc_id is not null")
