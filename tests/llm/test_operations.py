@@ -202,11 +202,12 @@ def test_only_texts_that_may_have_copies_are_moved(spark, monkeypatch):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for large tables
     try:
         kept = similarity_join.one_of_each(docs)
-        links = seen[0]._jdf.queryExecution().executedPlan().toString()
+        links, dropped = (df._jdf.queryExecution().executedPlan().toString() for df in (seen[0], kept))
         assert sorted(r["doc_id"] for r in kept.collect()) == [0, 9]
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" in links and "LeftSemi" in links
+    assert "BroadcastHashJoin" in dropped and "SortMergeJoin" not in dropped
 
 
 def test_split_groups_give_the_same_components(docs, monkeypatch):
