@@ -221,3 +221,12 @@ def test_csv_record_split_agrees_with_python_csv(spark):
     for t in records:
         want = list(csv.reader(io.StringIO(t, newline=""), strict=False))
         assert len(want) == 1 and got[t] == want[0], t
+
+
+def test_keyed_tables_have_one_small_file_for_each_key(spark, tmp_path):
+    from recontab.session import write_keyed_parquet
+
+    rows = spark.range(90).selectExpr("id", "id % 3 AS part").repartition(8)
+    out = write_keyed_parquet(rows, str(tmp_path / "keyed"), "part")
+    assert [len(list((tmp_path / "keyed" / f"part={k}").glob("*.parquet"))) for k in range(3)] == [1, 1, 1]
+    assert spark.read.parquet(out).count() == 90
