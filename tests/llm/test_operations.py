@@ -390,3 +390,23 @@ PROSE_TEXT = "It was, they said, a long day. It rained, and so on, and on.\nThen
 ])
 def test_main_text_keeps_the_whole_article(page, want):
     assert main_text.main_text(page) == want
+
+
+def test_backoff_scores_of_many_blocks_are_those_of_one(spark, monkeypatch):
+    texts = [" ".join(f"w{(k * j) % (7 + k % 5)}" for j in range(k % 9)) + (" rare" * (k % 11 == 0)) for k in range(60)]
+    docs = spark.createDataFrame([(k, t, k % 7 != 2) for k, t in enumerate(texts)], "doc_id long, text string, learn boolean")
+    whole = backoff_lm.score_documents(docs.coalesce(1), "learn").orderBy("doc_id").collect()
+    monkeypatch.setattr(backoff_lm, "BLOCK_BYTES", 1)
+    monkeypatch.setattr(backoff_lm, "RANGE_TOKENS", 50)
+    monkeypatch.setattr(backoff_lm, "COMMON", 4)
+    cut = backoff_lm.score_documents(docs.repartition(3), "learn").orderBy("doc_id").collect()
+    assert [r[:5] for r in cut] == [r[:5] for r in whole]
+    assert [x for r in cut for x in r[5:]] == pytest.approx([x for r in whole for x in r[5:]])
+
+
+def test_backoff_model_sends_few_bytes_for_each_token(spark):
+    docs = spark.range(400).selectExpr("id AS doc_id", "true AS learn",
+                                       "array_join(transform(sequence(1, 500), k -> concat('w', (id * k * k + 7 * k) % 5003)), ' ') AS text")
+    model = backoff_lm.fit(backoff_lm.word_pairs(docs.coalesce(1), "doc_id", "text", "learn"))
+    tables = model.blocks.select(F.length("words") + F.length("tokens")).union(model.counts.select(F.length("sums")))
+    assert tables.agg(F.sum(tables.columns[0])).first()[0] < 4 * model.tokens
