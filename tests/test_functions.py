@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 from recontab.functions import (
     WS_CHARS, canonicalize_cell, fingerprint, normalize_number, repair_mojibake, strip_ws,
 )
+from recontab.functions.text import CANON_KEEP_PUNCT, is_blank
 
 
 def _apply(spark, values, expr, schema="v string"):
@@ -85,3 +86,12 @@ def test_normalize_numbers_with_thousands_marks(spark):
     worked = {"1.234,50": "1234.5", "1,234.50": "1234.5", "1234,5": "1234.5", "1,234,567": "1234567.0",
               "1.234.567,8": "1234567.8", "1 234,5": "1234.5", "12,5e3": "12500.0", "a,b": "a,b", "1.2.3": "1.2.3"}
     assert _apply(spark, list(worked), normalize_number) == list(worked.values())
+
+
+def test_every_character_is_masked_or_kept(spark):
+    codes = [c for c in range(1, 0x11000) if not 0xD800 <= c < 0xE000]
+    chars = spark.createDataFrame([(chr(c),) for c in codes], "c string")
+    for c, masked, blank in chars.select("c", canonicalize_cell(F.concat(F.lit("\u2003"), "c", F.lit("x"))), is_blank("c")).collect():
+        kept = c.isascii() and c.isalnum() or c in CANON_KEEP_PUNCT or c in WS_CHARS
+        expected = {",": ".", " ": "", "\xa0": ""}.get(c, c if kept else ".")
+        assert (masked, blank) == (f"\u2003{expected}x", c in WS_CHARS)
