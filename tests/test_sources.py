@@ -2,14 +2,16 @@
 import csv
 import datetime as dt
 import io
+import os
 import random
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import functions as F
 
 from recontab.operators.files import extract_manifest
 from recontab.plans import jobs
 from recontab.plans.pipeline import PAIR_OPTIONS, reconcile_files, reconcile_paths
-from recontab.session import finish_run, latest_run, new_run
+from recontab.session import finish_run, latest_run, materialize, new_run
 from recontab.sources.ingest import folder_manifest, ingest_folder, list_folder
 from recontab.streaming import jobs as stream_jobs
 from tests.tables import lines_of, request, write_tables
@@ -230,3 +232,10 @@ def test_keyed_tables_have_one_small_file_for_each_key(spark, tmp_path):
     out = write_keyed_parquet(rows, str(tmp_path / "keyed"), "part")
     assert [len(list((tmp_path / "keyed" / f"part={k}").glob("*.parquet"))) for k in range(3)] == [1, 1, 1]
     assert spark.read.parquet(out).count() == 90
+
+
+def test_intermediate_tables_shrink_hex_digests(spark):
+    """A hex digest holds half a byte in each character, and takes little more than that when written."""
+    digests = spark.range(20_000).repartition(1).select(F.md5(F.col("id").cast("string")).alias("digest"))
+    files = materialize(digests, "digests").inputFiles()
+    assert sum(os.path.getsize(unquote(urlparse(f).path)) for f in files) < 20 * 20_000
